@@ -7,9 +7,11 @@ caller decides whether to show, collect or write it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.plans import kpis
+from tripwise.plans import demand, kpis, ratings, retention, revenue, targets
 from tripwise.sources.tables import TripTables
 
 
@@ -83,3 +85,194 @@ def repeat_passenger_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return kpis.key_metrics(t.trips, t.passenger_summary)
+
+
+# Revenue
+
+
+def city_fare_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.city_fare_trip_summary(t.trips, t.city)
+
+
+def peak_revenue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.peak_revenue_month(t.trips, t.city)
+
+
+def monthly_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.monthly_revenue_growth(_t(spark, tables_dir).trips)
+
+
+def daily_city_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.daily_city_trips(_t(spark, tables_dir).trips)
+
+
+def year_over_year_city_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.year_over_year_city_revenue(_t(spark, tables_dir).trips)
+
+
+# Demand
+
+
+def top_bottom_cities_by_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return demand.top_bottom_cities_by_trips(t.trips, t.city)
+
+
+def peak_low_demand_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return demand.peak_low_demand_months(t.trips, t.city)
+
+
+def weekday_weekend_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return demand.weekday_weekend_demand(t.trips, t.city)
+
+
+def rolling_7day_city_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.rolling_7day_city_trips(_t(spark, tables_dir).trips)
+
+
+def distance_band_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.distance_band_histogram(_t(spark, tables_dir).trips)
+
+
+def city_month_trip_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demand.city_month_trip_growth(_t(spark, tables_dir).trips)
+
+
+# Ratings
+
+
+def rating_extremes_by_passenger_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ratings.rating_extremes_by_passenger_type(t.trips, t.city)
+
+
+def rating_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.rating_distribution(_t(spark, tables_dir).trips)
+
+
+# Repeat passengers, from the reported summary and buckets
+
+
+def repeat_frequency_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.repeat_frequency_pivot(t.repeat_distribution, t.city)
+
+
+def repeat_frequency_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.repeat_frequency_share(t.repeat_distribution, t.city)
+
+
+def repeat_rate_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.repeat_rate_by_city_month(t.passenger_summary, t.city)
+
+
+def top_bottom_cities_by_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.top_bottom_cities_by_repeat_rate(t.passenger_summary, t.city)
+
+
+# Default window of the trailing repeat-rate ranking: six months ending December 2025.
+TRAILING_MONTHS = 6
+TRAILING_AS_OF = dt.date(2025, 12, 31)
+
+
+def top_bottom_cities_by_repeat_rate_trailing(
+    spark: SparkSession,
+    tables_dir: str,
+    months: int = TRAILING_MONTHS,
+    as_of: dt.date = TRAILING_AS_OF,
+) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.top_bottom_cities_by_repeat_rate(
+        t.passenger_summary, t.city, trailing_months=months, as_of=as_of
+    )
+
+
+def repeat_rate_extreme_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.repeat_rate_extreme_months(t.passenger_summary, t.city)
+
+
+def repeat_rate_extreme_months_pooled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.repeat_rate_extreme_months(t.passenger_summary, t.city, pooled=True)
+
+
+def top_bottom_cities_by_new_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.top_bottom_cities_by_new_passengers(t.passenger_summary, t.city)
+
+
+def top_bottom_cities_by_new_passengers_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return retention.top_bottom_cities_by_new_passengers(
+        t.passenger_summary, t.city, with_rank=True
+    )
+
+
+# Targets
+
+
+def clean_trip_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return targets.clean_trip_targets(_t(spark, tables_dir).trip_targets)
+
+
+def trip_target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.trip_target_attainment(t.trips, t.trip_targets)
+
+
+def new_passenger_target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.new_passenger_target_attainment(t.trips, t.new_passenger_targets)
+
+
+def rating_target_attainment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.rating_target_attainment(t.trips, t.rating_targets)
+
+
+def rating_target_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.rating_target_status(t.trips, t.rating_targets)
+
+
+def city_month_target_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.city_month_target_performance(t.trips, t.city, t.trip_targets)
+
+
+def monthly_trip_target_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.monthly_trip_target_status(t.trips, t.trip_targets)
+
+
+def monthly_trip_target_status_three_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.monthly_trip_target_status(t.trips, t.trip_targets, three_way=True)
+
+
+def monthly_new_passenger_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.monthly_new_passenger_status(t.trips, t.repeat_distribution)
+
+
+def monthly_new_passenger_status_vs_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.monthly_new_passenger_status_vs_targets(t.trips, t.new_passenger_targets)
+
+
+def target_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.target_coverage_gaps(t.trips, t.trip_targets)
+
+
+def city_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.city_month_scorecard(t.trips, t.trip_targets)
