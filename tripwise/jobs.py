@@ -11,7 +11,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwise.plans import demand, kpis, ratings, retention, revenue, targets
+from tripwise.plans import (
+    approx,
+    calendar as calendar_plan,
+    demand,
+    kpis,
+    passengers,
+    quality,
+    ratings,
+    retention,
+    revenue,
+    targets,
+)
 from tripwise.sources.tables import TripTables
 
 
@@ -276,3 +287,93 @@ def target_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return targets.city_month_scorecard(t.trips, t.trip_targets)
+
+
+# Derived tables and passenger history
+
+
+def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return calendar_plan.calendar(_t(spark, tables_dir).trips)
+
+
+def classify_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.classify_trips(_t(spark, tables_dir).trips)
+
+
+def passenger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.passenger_summary(_t(spark, tables_dir).trips)
+
+
+def repeat_trip_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.repeat_trip_distribution(_t(spark, tables_dir).trips)
+
+
+def passenger_type_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.passenger_type_label_audit(_t(spark, tables_dir).trips)
+
+
+def passenger_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.passenger_cohort_retention(_t(spark, tables_dir).trips)
+
+
+def passenger_lifetime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.passenger_lifetime_stats(_t(spark, tables_dir).trips)
+
+
+def heaviest_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.heaviest_riders(_t(spark, tables_dir).trips)
+
+
+def inactive_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.inactive_passengers(_t(spark, tables_dir).trips)
+
+
+def trips_per_passenger_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.trips_per_passenger_histogram(_t(spark, tables_dir).trips)
+
+
+def passenger_summary_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return passengers.passenger_summary_reconciliation(t.trips, t.passenger_summary)
+
+
+# Data quality
+
+
+def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_trips(_t(spark, tables_dir).trips)
+
+
+def audit_passenger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.audit_passenger_summary(_t(spark, tables_dir).passenger_summary)
+
+
+def unknown_city_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.unknown_city_trips(t.trips, t.city)
+
+
+def cities_without_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return quality.cities_without_trips(t.trips, t.city)
+
+
+def fare_outlier_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fare_outlier_trips(_t(spark, tables_dir).trips)
+
+
+def late_trip_restatement(
+    spark: SparkSession, tables_dir: str, cutoff: str = quality.RESTATEMENT_CUTOFF
+) -> DataFrame:
+    return quality.late_trip_restatement(_t(spark, tables_dir).trips, cutoff)
+
+
+# Approximate aggregates
+
+
+def approx_distinct_passengers_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_distinct_passengers_city_month(_t(spark, tables_dir).trips)
+
+
+def approx_fare_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_fare_quantiles_by_city(_t(spark, tables_dir).trips)
