@@ -15,6 +15,7 @@ from tripwise.plans import (
     approx,
     calendar as calendar_plan,
     demand,
+    ingest,
     kpis,
     passengers,
     quality,
@@ -337,6 +338,14 @@ def passenger_summary_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     return passengers.passenger_summary_reconciliation(t.trips, t.passenger_summary)
 
 
+# Late trip files
+
+
+def ingest_trip_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ingest.ingest_trip_landing(t.trips, t.landing)
+
+
 # Data quality
 
 
