@@ -20,6 +20,7 @@ from tripwise.plans import (
     passengers,
     quality,
     ratings,
+    report_text,
     retention,
     revenue,
     targets,
@@ -338,6 +339,14 @@ def passenger_summary_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     return passengers.passenger_summary_reconciliation(t.trips, t.passenger_summary)
 
 
+# Display text
+
+
+def formatted_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return report_text.formatted_report_text(t.trips, t.city, t.passenger_summary)
+
+
 # Late trip files
 
 
