@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwise.plans import (
@@ -28,8 +31,27 @@ from tripwise.plans import (
 from tripwise.sources.tables import TripTables
 
 
+# Table sets shared by every job run inside ``one_snapshot``.
+_SNAPSHOTS: dict[tuple[int, str], TripTables] = {}
+
+
+@contextmanager
+def one_snapshot(spark: SparkSession, tables_dir: str) -> Iterator[TripTables]:
+    """Make every job run inside the block read the same DataFrames of the tables.
+
+    A DataFrame lists its files once, when it is created, so jobs that share
+    it see one snapshot of each table even while new files land.
+    """
+    key = (id(spark), tables_dir)
+    _SNAPSHOTS[key] = TripTables(spark, tables_dir)
+    try:
+        yield _SNAPSHOTS[key]
+    finally:
+        _SNAPSHOTS.pop(key, None)
+
+
 def _t(spark: SparkSession, tables_dir: str) -> TripTables:
-    return TripTables(spark, tables_dir)
+    return _SNAPSHOTS.get((id(spark), tables_dir)) or TripTables(spark, tables_dir)
 
 
 # Headline metrics
@@ -395,3 +417,77 @@ def approx_distinct_passengers_city_month(spark: SparkSession, tables_dir: str)
 
 def approx_fare_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_fare_quantiles_by_city(_t(spark, tables_dir).trips)
+
+
+# Every report over the warehouse tables, by name, for runs of the whole set.
+REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+    "total_trips": total_trips,
+    "total_fare": total_fare,
+    "total_distance": total_distance,
+    "average_ratings": average_ratings,
+    "average_fare_per_trip": average_fare_per_trip,
+    "average_fare_per_km": average_fare_per_km,
+    "average_trip_distance": average_trip_distance,
+    "trip_distance_range": trip_distance_range,
+    "trips_by_passenger_type": trips_by_passenger_type,
+    "trip_type_share": trip_type_share,
+    "key_averages_integer_division": key_averages_integer_division,
+    "total_passengers": total_passengers,
+    "new_passengers": new_passengers,
+    "repeat_passengers": repeat_passengers,
+    "repeat_passenger_rate": repeat_passenger_rate,
+    "city_fare_trip_summary": city_fare_trip_summary,
+    "peak_revenue_month": peak_revenue_month,
+    "monthly_revenue_growth": monthly_revenue_growth,
+    "daily_city_trips": daily_city_trips,
+    "year_over_year_city_revenue": year_over_year_city_revenue,
+    "top_bottom_cities_by_trips": top_bottom_cities_by_trips,
+    "peak_low_demand_months": peak_low_demand_months,
+    "weekday_weekend_demand": weekday_weekend_demand,
+    "rolling_7day_city_trips": rolling_7day_city_trips,
+    "distance_band_histogram": distance_band_histogram,
+    "city_month_trip_growth": city_month_trip_growth,
+    "rating_extremes_by_passenger_type": rating_extremes_by_passenger_type,
+    "rating_distribution": rating_distribution,
+    "repeat_frequency_pivot": repeat_frequency_pivot,
+    "repeat_frequency_share": repeat_frequency_share,
+    "repeat_rate_by_city_month": repeat_rate_by_city_month,
+    "top_bottom_cities_by_repeat_rate": top_bottom_cities_by_repeat_rate,
+    "top_bottom_cities_by_repeat_rate_trailing": top_bottom_cities_by_repeat_rate_trailing,
+    "repeat_rate_extreme_months": repeat_rate_extreme_months,
+    "repeat_rate_extreme_months_pooled": repeat_rate_extreme_months_pooled,
+    "top_bottom_cities_by_new_passengers": top_bottom_cities_by_new_passengers,
+    "top_bottom_cities_by_new_passengers_ranked": top_bottom_cities_by_new_passengers_ranked,
+    "clean_trip_targets": clean_trip_targets,
+    "trip_target_attainment": trip_target_attainment,
+    "new_passenger_target_attainment": new_passenger_target_attainment,
+    "rating_target_attainment": rating_target_attainment,
+    "rating_target_status": rating_target_status,
+    "city_month_target_performance": city_month_target_performance,
+    "monthly_trip_target_status": monthly_trip_target_status,
+    "monthly_trip_target_status_three_way": monthly_trip_target_status_three_way,
+    "monthly_new_passenger_status": monthly_new_passenger_status,
+    "monthly_new_passenger_status_vs_targets": monthly_new_passenger_status_vs_targets,
+    "target_coverage_gaps": target_coverage_gaps,
+    "city_month_scorecard": city_month_scorecard,
+    "calendar": calendar,
+    "classify_trips": classify_trips,
+    "passenger_summary": passenger_summary,
+    "repeat_trip_distribution": repeat_trip_distribution,
+    "passenger_type_label_audit": passenger_type_label_audit,
+    "passenger_cohort_retention": passenger_cohort_retention,
+    "passenger_lifetime_stats": passenger_lifetime_stats,
+    "heaviest_riders": heaviest_riders,
+    "inactive_passengers": inactive_passengers,
+    "trips_per_passenger_histogram": trips_per_passenger_histogram,
+    "passenger_summary_reconciliation": passenger_summary_reconciliation,
+    "formatted_report_text": formatted_report_text,
+    "dedupe_trips": dedupe_trips,
+    "audit_passenger_summary": audit_passenger_summary,
+    "unknown_city_trips": unknown_city_trips,
+    "cities_without_trips": cities_without_trips,
+    "fare_outlier_trips": fare_outlier_trips,
+    "late_trip_restatement": late_trip_restatement,
+    "approx_distinct_passengers_city_month": approx_distinct_passengers_city_month,
+    "approx_fare_quantiles_by_city": approx_fare_quantiles_by_city,
+}

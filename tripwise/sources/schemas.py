@@ -98,6 +98,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "fact_trips": FACT_TRIPS,
     "trip_landing": TRIP_LANDING,
     "dim_city": DIM_CITY,
+    "dim_date": DIM_DATE,
     "monthly_target_trips": MONTHLY_TARGET_TRIPS,
     "monthly_target_new_passengers": MONTHLY_TARGET_NEW_PASSENGERS,
     "city_target_passenger_rating": CITY_TARGET_PASSENGER_RATING,
@@ -108,6 +109,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 # The small reference tables that arrive as CSV files with a header.
 REFERENCE_TABLES = (
     "dim_city",
+    "dim_date",
     "monthly_target_trips",
     "monthly_target_new_passengers",
     "city_target_passenger_rating",
