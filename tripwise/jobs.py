@@ -14,6 +14,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripwise.models import fares, forecast, propensity
 from tripwise.plans import (
     approx,
     calendar as calendar_plan,
@@ -361,6 +362,22 @@ def passenger_summary_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     return passengers.passenger_summary_reconciliation(t.trips, t.passenger_summary)
 
 
+# Models
+
+
+def monthly_trip_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return forecast.monthly_trip_forecast(t.trips, t.trip_targets)
+
+
+def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fares.fare_estimate_model(_t(spark, tables_dir).trips)
+
+
+def repeat_passenger_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return propensity.repeat_passenger_propensity(_t(spark, tables_dir).trips)
+
+
 # Display text
 
 
@@ -490,4 +507,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_trip_restatement": late_trip_restatement,
     "approx_distinct_passengers_city_month": approx_distinct_passengers_city_month,
     "approx_fare_quantiles_by_city": approx_fare_quantiles_by_city,
+    "monthly_trip_forecast": monthly_trip_forecast,
+    "fare_estimate_model": fare_estimate_model,
+    "repeat_passenger_propensity": repeat_passenger_propensity,
 }

@@ -48,12 +48,8 @@ def join_back(
     nothing, as in any inner join.
     """
     keys = list(keys)
-    total = stats.agg(F.sum(weight).alias("__total"))
-    hot = (
-        stats.crossJoin(F.broadcast(total))
-        .filter(F.col(weight) > F.col("__total") * F.lit(hot_share))
-        .drop("__total")
-    )
+    total = stats.agg(F.sum(weight)).first()[0] or 0
+    hot = stats.filter(F.col(weight) > F.lit(float(total) * hot_share))
     hot_keys = F.broadcast(hot.select(*keys))
     hot_part = rows.join(F.broadcast(hot), keys, "inner")
     cold_stats = stats.join(hot_keys, keys, "left_anti")
