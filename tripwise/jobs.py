@@ -131,6 +131,11 @@ def city_fare_trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.city_fare_trip_summary(t.trips, t.city)
 
 
+def city_fare_and_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.city_fare_and_distance(t.trips, t.city)
+
+
 def peak_revenue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return revenue.peak_revenue_month(t.trips, t.city)
@@ -454,6 +459,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "repeat_passengers": repeat_passengers,
     "repeat_passenger_rate": repeat_passenger_rate,
     "city_fare_trip_summary": city_fare_trip_summary,
+    "city_fare_and_distance": city_fare_and_distance,
     "peak_revenue_month": peak_revenue_month,
     "monthly_revenue_growth": monthly_revenue_growth,
     "daily_city_trips": daily_city_trips,

@@ -136,7 +136,12 @@ def key_metrics(trips: DataFrame, summary: DataFrame) -> DataFrame:
         pct_rounded("new", "typed").alias("new_trip_pct"),
         pct_rounded("repeated", "typed").alias("repeated_trip_pct"),
     )
-    return t.join(F.broadcast(summary_totals(summary)), how="inner")
+    one = F.lit(1).alias("__one")
+    return (
+        t.select("*", one)
+        .join(summary_totals(summary).select("*", one), "__one")
+        .drop("__one")
+    )
 
 
 def summary_totals(summary: DataFrame) -> DataFrame:

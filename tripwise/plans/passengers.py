@@ -198,7 +198,7 @@ def heaviest_riders(trips: DataFrame, n: int = 100) -> DataFrame:
 
 def inactive_passengers(trips: DataFrame, days: int = 90) -> DataFrame:
     """Passengers whose last trip is more than ``days`` days before the latest trip date."""
-    end = trips.agg(F.max("date").alias("__end"))
+    end = trips.agg(F.max("date")).first()[0]
     riders = trips.filter(F.col("passenger_id").isNotNull())
     per = riders.groupBy("passenger_id").agg(
         F.max("date").alias("last_date"), F.count_distinct("trip_id").alias("trips")
@@ -211,10 +211,9 @@ def inactive_passengers(trips: DataFrame, days: int = 90) -> DataFrame:
     home = first_per_group(
         per_city, ["passenger_id"], [F.col("__n").desc(), F.col("city_id").asc()]
     ).select("passenger_id", F.col("city_id").alias("home_city_id"))
-    idle = F.datediff(F.col("__end"), F.col("last_date"))
+    idle = F.datediff(F.lit(end), F.col("last_date"))
     return (
-        per.join(F.broadcast(end), how="inner")
-        .filter(idle > days)
+        per.filter(idle > days)
         .select("passenger_id", "last_date", idle.cast("int").alias("days_inactive"), "trips")
         .join(home, "passenger_id", "left")
     )
