@@ -136,6 +136,19 @@ def city_fare_and_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.city_fare_and_distance(t.trips, t.city)
 
 
+def fare_per_km_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.fare_per_km_by_day_type(t.trips, t.city)
+
+
+def driver_rating_gap_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ratings.driver_rating_gap_by_city_month(_t(spark, tables_dir).trips)
+
+
+def first_trip_value_by_city_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return passengers.first_trip_value_by_city_month(_t(spark, tables_dir).trips)
+
+
 def peak_revenue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return revenue.peak_revenue_month(t.trips, t.city)
@@ -460,6 +473,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "repeat_passenger_rate": repeat_passenger_rate,
     "city_fare_trip_summary": city_fare_trip_summary,
     "city_fare_and_distance": city_fare_and_distance,
+    "fare_per_km_by_day_type": fare_per_km_by_day_type,
+    "driver_rating_gap_by_city_month": driver_rating_gap_by_city_month,
+    "first_trip_value_by_city_month": first_trip_value_by_city_month,
     "peak_revenue_month": peak_revenue_month,
     "monthly_revenue_growth": monthly_revenue_growth,
     "daily_city_trips": daily_city_trips,

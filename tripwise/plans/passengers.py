@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwise.functions.columns import month_key, pct_double, trip_type
+from tripwise.functions.columns import month_key, pct_double, ratio_double, trip_type
 from tripwise.operators.joins import join_back
 from tripwise.operators.latest import latest_per_key
 from tripwise.operators.ranking import first_per_group
@@ -78,6 +78,33 @@ def passenger_type_label_audit(trips: DataFrame) -> DataFrame:
     )
 
 
+def first_trip_value_by_city_month(trips: DataFrame) -> DataFrame:
+    """Per city and month: passengers first seen that month, and their first trips' fare and distance.
+
+    A passenger's first trip in a city is the earliest (date, trip_id) there;
+    among copies of that trip the one with the lowest fare, then distance,
+    nulls first, is taken. Means skip nulls and are unrounded. The first trip is
+    a min-struct aggregate, combined map-side, so a heavy rider never gathers in
+    one task.
+    """
+    first = (
+        trips.filter(_complete("passenger_id", "city_id", "date", "trip_id"))
+        .groupBy(*HISTORY_KEYS)
+        .agg(
+            F.min(
+                F.struct("date", "trip_id", "fare_amount", "distance_travelled_km")
+            ).alias("t")
+        )
+    )
+    return first.groupBy("city_id", month_key("t.date").alias("month")).agg(
+        F.count(F.lit(1)).alias("new_passengers"),
+        ratio_double(F.sum("t.fare_amount"), F.count("t.fare_amount")).alias("avg_first_fare"),
+        ratio_double(
+            F.sum("t.distance_travelled_km"), F.count("t.distance_travelled_km")
+        ).alias("avg_first_distance_km"),
+    )
+
+
 def passenger_months(trips: DataFrame) -> DataFrame:
     """One row per (city, passenger, month) with trips, its distinct trip ids and first month.
 
@@ -396,3 +423,21 @@ FROM r FULL OUTER JOIN d ON r.month = d.month AND r.city_id = d.city_id
 WHERE r.month IS NULL OR d.month IS NULL OR r.rn IS DISTINCT FROM d.dn
    OR r.rr IS DISTINCT FROM d.dr OR r.rt IS DISTINCT FROM d.dt
 """
+
+
+
+FIRST_TRIP_VALUE_BY_CITY_MONTH_SQL = """
+WITH f AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY city_id, passenger_id
+      ORDER BY date, trip_id, fare_amount NULLS FIRST, distance_travelled_km NULLS FIRST) AS rn
+  FROM fact_trips
+  WHERE passenger_id IS NOT NULL AND city_id IS NOT NULL AND date IS NOT NULL AND trip_id IS NOT NULL)
+SELECT city_id, CAST(date_trunc('month', date) AS DATE) AS month, count(*)::BIGINT AS new_passengers,
+       CASE WHEN count(fare_amount) <> 0 THEN CAST(sum(fare_amount) AS DOUBLE) / count(fare_amount) END
+         AS avg_first_fare,
+       CASE WHEN count(distance_travelled_km) <> 0
+            THEN CAST(sum(distance_travelled_km) AS DOUBLE) / count(distance_travelled_km) END
+         AS avg_first_distance_km
+FROM f WHERE rn = 1 GROUP BY 1, 2
+"""
