@@ -4,7 +4,6 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tripwise import jobs
