@@ -15,17 +15,21 @@ def tables_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
+    builder = (
         SparkSession.builder.master("local[8]")
         .appName("tripwise-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripwise-ckpt-"))
+        # The folder is fixed when the session starts, so restart with one of our own.
+        session.stop()
+        session = builder.config(
+            "spark.checkpoint.dir", tempfile.mkdtemp(prefix="tripwise-ckpt-")
+        ).getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 
