@@ -93,6 +93,34 @@ def test_fare_model_recovers_city_rates(spark):
         assert abs(r["estimated_fare"] - float(r["fare_amount"])) < 0.02 * float(r["fare_amount"]), r
 
 
+def test_fare_model_ignores_outlier_fares_and_covers_new_cities(spark):
+    # Made-up trips on exact lines per city, plus entry errors (99,999.99 and 0)
+    # and a city that appears only in the held-out months.
+    rates = {"AA": (20, 8), "BB": (35, 12)}
+    rows, n = [], 0
+    for city, (base, rate) in rates.items():
+        for i in range(400):
+            day = dt.date(2024, 1, 1) + dt.timedelta(days=i % 200)
+            km = Decimal(1 + (i * 37) % 150) / 10
+            fare = Decimal(base + rate * km).quantize(Decimal("0.01"))
+            if i % 50 == 7:
+                fare = Decimal("99999.99")
+            elif i % 50 == 9:
+                fare = Decimal("0.00")
+            n += 1
+            rows.append(_trip(n, day, city, km=km, fare=fare))
+    rows.append(_trip(n + 1, dt.date(2024, 7, 15), "CC", km=Decimal("5.00"), fare=Decimal("70.00")))
+    out = fares.fare_estimate_model(spark.createDataFrame(rows, FACT_TRIPS), holdout_months=2)
+    for r in out.collect():
+        km = float(r["distance_travelled_km"])
+        if r["city_id"] == "CC":
+            assert r["sample"] == "holdout" and r["estimated_fare"] is not None
+            assert 20 + 8 * km < r["estimated_fare"] < 35 + 12 * km
+            continue
+        base, rate = rates[r["city_id"]]
+        assert abs(r["estimated_fare"] - (base + rate * km)) < 0.01 * (base + rate * km), r
+
+
 def test_fare_model_beats_city_median_on_held_out_trips(spark):
     out = jobs.fare_estimate_model(spark, tables_dir("sf0.01"))
     assert out.count() == read_table(spark, tables_dir("sf0.01"), "fact_trips").count()
