@@ -136,6 +136,16 @@ def city_fare_and_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.city_fare_and_distance(t.trips, t.city)
 
 
+def revenue_by_passenger_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.revenue_by_passenger_type(t.trips, t.city)
+
+
+def demand_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return demand.demand_by_weekday(t.trips, t.city)
+
+
 def fare_per_km_by_day_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return revenue.fare_per_km_by_day_type(t.trips, t.city)
@@ -474,6 +484,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "city_fare_trip_summary": city_fare_trip_summary,
     "city_fare_and_distance": city_fare_and_distance,
     "fare_per_km_by_day_type": fare_per_km_by_day_type,
+    "revenue_by_passenger_type": revenue_by_passenger_type,
+    "demand_by_weekday": demand_by_weekday,
     "driver_rating_gap_by_city_month": driver_rating_gap_by_city_month,
     "first_trip_value_by_city_month": first_trip_value_by_city_month,
     "peak_revenue_month": peak_revenue_month,
