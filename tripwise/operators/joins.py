@@ -46,8 +46,14 @@ def join_back(
     broadcasting their (bounded) statistics, so their rows never shuffle; the
     remaining keys use an ordinary shuffled join. Rows with a null key match
     nothing, as in any inner join.
+
+    ``stats`` is read four times (its total, the hot keys, their statistics and
+    the rest), so it is checkpointed first: it is computed once, and the later
+    reads, and any retry after a lost executor, start from the checkpoint
+    files in the shared checkpoint folder.
     """
     keys = list(keys)
+    stats = stats.checkpoint()
     total = stats.agg(F.sum(weight)).first()[0] or 0
     hot = stats.filter(F.col(weight) > F.lit(float(total) * hot_share))
     hot_keys = F.broadcast(hot.select(*keys))
