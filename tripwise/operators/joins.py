@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.sources.scratch import cut_lineage
+
 # Dimensions up to this many rows are broadcast to every task.
 DIMENSION_BROADCAST_ROWS = 200_000
 
@@ -48,12 +50,12 @@ def join_back(
     nothing, as in any inner join.
 
     ``stats`` is read four times (its total, the hot keys, their statistics and
-    the rest), so it is checkpointed first: it is computed once, and the later
-    reads, and any retry after a lost executor, start from the checkpoint
-    files in the shared checkpoint folder.
+    the rest), so it is materialized first with ``cut_lineage``: it is computed
+    once, and the later reads, and any retry after a lost executor, start from
+    the checkpoint files in the shared checkpoint folder.
     """
     keys = list(keys)
-    stats = stats.checkpoint()
+    stats = cut_lineage(stats)
     total = stats.agg(F.sum(weight)).first()[0] or 0
     hot = stats.filter(F.col(weight) > F.lit(float(total) * hot_share))
     hot_keys = F.broadcast(hot.select(*keys))
