@@ -54,13 +54,19 @@ def _quarantine_path(store_dir: str) -> str:
 
 def _write_batch(store_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = check_landing(batch)
-        landed_lines(checked).write.mode("overwrite").parquet(
-            f"{_landed_path(store_dir)}/batch_id={batch_id}"
-        )
-        quarantined_lines(batch, checked).write.mode("overwrite").parquet(
-            f"{_quarantine_path(store_dir)}/batch_id={batch_id}"
-        )
+        # The batch feeds two writes; it is kept for their duration so the
+        # source files are read once per batch.
+        batch = batch.persist()
+        try:
+            checked = check_landing(batch)
+            landed_lines(checked).write.mode("overwrite").parquet(
+                f"{_landed_path(store_dir)}/batch_id={batch_id}"
+            )
+            quarantined_lines(batch, checked).write.mode("overwrite").parquet(
+                f"{_quarantine_path(store_dir)}/batch_id={batch_id}"
+            )
+        finally:
+            batch.unpersist()
 
     return write
 
