@@ -12,6 +12,7 @@ from tripwise import jobs
 from tripwise.plans import ingest
 from tripwise.sources.landing import check_landing, quarantined_lines
 from tripwise.sources.schemas import FACT_TRIPS, TRIP_LANDING
+from tripwise.sources.tables import read_table
 from tripwise.streaming import landing as landing_stream
 from tripwise.streaming import totals
 
@@ -199,3 +200,24 @@ def test_streaming_totals_match_brute_force_after_restart(spark, scratch):
     )
     assert got == _expected_totals(early + late)
     assert ("AB01", "2025-01-01", 1, 10.0) in got
+
+
+def test_table_jobs_write_their_tables_and_quarantines(spark, scratch):
+    d = tables_dir("sf0.001")
+    trips = read_table(spark, d, "fact_trips")
+
+    current = jobs.dedupe_trips(spark, d, f"{scratch}/dedupe")
+    assert current.count() == trips.filter("trip_id IS NOT NULL").select("trip_id").distinct().count()
+    assert spark.read.parquet(f"{scratch}/dedupe/current").count() == current.count()
+    nulls = spark.read.parquet(f"{scratch}/dedupe/quarantine")
+    assert nulls.count() == trips.filter("trip_id IS NULL").count() > 0
+
+    upserted = jobs.ingest_trip_landing(spark, d, f"{scratch}/ingest")
+    assert spark.read.parquet(f"{scratch}/ingest/trips").count() == upserted.count()
+    bad = spark.read.parquet(f"{scratch}/ingest/quarantine")
+    assert bad.count() > 0 and bad.filter("reason IS NULL").count() == 0
+
+    summary = jobs.passenger_summary(spark, d, f"{scratch}/summary")
+    months = {r["month"] for r in summary.select("month").distinct().collect()}
+    written = spark.read.parquet(f"{scratch}/summary")
+    assert {r["month"] for r in written.select("month").distinct().collect()} == months

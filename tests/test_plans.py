@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import tables_dir
 from tripwise import jobs
+from tripwise.plans import calendar as calendar_plan
+from tripwise.plans import ingest, passengers, quality, targets
 from tripwise.sources.scratch import cut_lineage
+from tripwise.sources.tables import TripTables
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -27,6 +30,25 @@ def test_plan_has_no_python_or_all_pairs_join(spark, name):
     assert not found, (name, found)
 
 
+# The jobs that write tables return the written table; their plans are checked here.
+TABLE_BUILDERS = {
+    "calendar": lambda t: calendar_plan.calendar(t.trips),
+    "classify_trips": lambda t: passengers.classify_trips(t.trips),
+    "passenger_summary": lambda t: passengers.passenger_summary(t.trips),
+    "repeat_trip_distribution": lambda t: passengers.repeat_trip_distribution(t.trips),
+    "city_month_scorecard": lambda t: targets.city_month_scorecard(t.trips, t.trip_targets),
+    "dedupe_trips": lambda t: quality.dedupe_trips(t.trips),
+    "ingest_trip_landing": lambda t: ingest.ingest_trip_landing(t.trips, t.landing),
+}
+
+
+@pytest.mark.parametrize("name", sorted(TABLE_BUILDERS))
+def test_table_plan_has_no_python_or_all_pairs_join(spark, name):
+    plan = _plan(TABLE_BUILDERS[name](TripTables(spark, tables_dir("sf0.001"))))
+    found = [node for node in FORBIDDEN if node in plan]
+    assert not found, (name, found)
+
+
 def test_trip_scan_reads_only_needed_columns(spark):
     plan = _plan(jobs.total_fare(spark, tables_dir("sf0.001")))
     schemas = [line for line in plan.splitlines() if "ReadSchema" in line]

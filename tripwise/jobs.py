@@ -3,6 +3,12 @@
 Each function reads the tables it needs from ``tables_dir`` (one
 ``<table>.parquet`` per table) and returns the report as a lazy DataFrame; the
 caller decides whether to show, collect or write it.
+
+Jobs that produce warehouse tables (the calendar, classified trips, passenger
+summary, repeat-trip distribution, scorecard, current trips and the landing
+upsert) write them, and any quarantine, to ``out_dir`` and return the written
+table read back. Without ``out_dir`` they write to a new folder under the
+session's shared ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -29,6 +35,8 @@ from tripwise.plans import (
     revenue,
     targets,
 )
+from tripwise.sources.landing import check_landing, quarantined_lines
+from tripwise.sources.scratch import shared_folder
 from tripwise.sources.tables import TripTables
 
 
@@ -55,6 +63,20 @@ def _t(spark: SparkSession, tables_dir: str) -> TripTables:
     return _SNAPSHOTS.get((id(spark), tables_dir)) or TripTables(spark, tables_dir)
 
 
+def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir.rstrip("/") if out_dir else shared_folder(spark, name)
+
+
+def _read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """The table written at ``path``, with the schema and column order of ``df``."""
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return _read_back(spark, df, path)
+
+
 # Headline metrics
 
 
@@ -337,28 +359,52 @@ def target_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return targets.target_coverage_gaps(t.trips, t.trip_targets)
 
 
-def city_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_month_scorecard(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the scorecard, one folder per month, and return it."""
     t = _t(spark, tables_dir)
-    return targets.city_month_scorecard(t.trips, t.trip_targets)
+    card = targets.city_month_scorecard(t.trips, t.trip_targets)
+    path = _out(spark, out_dir, "city_month_scorecard")
+    targets.write_city_month_scorecard(card, path)
+    return _read_back(spark, card, path)
 
 
 # Derived tables and passenger history
 
 
-def calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return calendar_plan.calendar(_t(spark, tables_dir).trips)
+def calendar(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the calendar table and return it."""
+    cal = calendar_plan.calendar(_t(spark, tables_dir).trips)
+    return _written(spark, cal, _out(spark, out_dir, "calendar"))
+
 
+def classify_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the trips labelled from passenger history and return them."""
+    classified = passengers.classify_trips(_t(spark, tables_dir).trips)
+    return _written(spark, classified, _out(spark, out_dir, "classify_trips"))
 
-def classify_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return passengers.classify_trips(_t(spark, tables_dir).trips)
 
+def passenger_summary(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, since_month=None
+) -> DataFrame:
+    """Write the derived passenger summary, one folder per month, and return it.
 
-def passenger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return passengers.passenger_summary(_t(spark, tables_dir).trips)
+    With ``since_month`` only that month and later ones are rewritten: the
+    rerun after late trips, or the resume of a stopped run.
+    """
+    summary = passengers.passenger_summary(_t(spark, tables_dir).trips)
+    path = _out(spark, out_dir, "passenger_summary")
+    passengers.write_passenger_summary(summary, path, since_month)
+    return _read_back(spark, summary, path)
 
 
-def repeat_trip_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return passengers.repeat_trip_distribution(_t(spark, tables_dir).trips)
+def repeat_trip_distribution(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the repeat-trip distribution table and return it."""
+    dist = passengers.repeat_trip_distribution(_t(spark, tables_dir).trips)
+    return _written(spark, dist, _out(spark, out_dir, "repeat_trip_distribution"))
 
 
 def passenger_type_label_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,16 +463,33 @@ def formatted_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Late trip files
 
 
-def ingest_trip_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ingest_trip_landing(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Write the invalid landing lines to ``quarantine`` and the upserted trips to ``trips``.
+
+    Returns the upserted trips table.
+    """
     t = _t(spark, tables_dir)
-    return ingest.ingest_trip_landing(t.trips, t.landing)
+    out = _out(spark, out_dir, "ingest_trip_landing")
+    quarantined_lines(t.landing, check_landing(t.landing)).write.mode("overwrite").parquet(
+        f"{out}/quarantine"
+    )
+    return _written(spark, ingest.ingest_trip_landing(t.trips, t.landing), f"{out}/trips")
 
 
 # Data quality
 
 
-def dedupe_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.dedupe_trips(_t(spark, tables_dir).trips)
+def dedupe_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current trips to ``current`` and rows without a trip id to ``quarantine``.
+
+    Returns the current trips table.
+    """
+    trips = _t(spark, tables_dir).trips
+    out = _out(spark, out_dir, "dedupe_trips")
+    quality.write_current_trips(trips, f"{out}/current", f"{out}/quarantine")
+    return _read_back(spark, quality.dedupe_trips(trips), f"{out}/current")
 
 
 def audit_passenger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
