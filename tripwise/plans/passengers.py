@@ -142,8 +142,10 @@ def write_passenger_summary(
     """
     if since_month is not None:
         summary = summary.filter(F.col("month") >= F.trunc(F.lit(since_month), "month"))
+    # One row per city and month: one task per month writes one file per folder.
     (
-        summary.write.mode("overwrite")
+        summary.repartition("month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(out_dir)
