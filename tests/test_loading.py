@@ -75,13 +75,17 @@ def test_reference_tables_round_trip(spark, scratch):
 
 def test_run_all_reports_writes_each_report(spark, scratch):
     d = tables_dir("sf0.001")
-    names = ["total_trips", "city_fare_trip_summary", "passenger_summary"]
+    names = ["total_trips", "city_fare_trip_summary", "passenger_summary", "dedupe_trips"]
     out = os.path.join(scratch, "reports")
-    summary = {r["report"]: r["rows"] for r in run_all_reports(spark, d, out, names).collect()}
+    result = run_all_reports(spark, d, out, names).collect()
+    summary = {r["report"]: r["rows"] for r in result}
+    paths = {r["report"]: r["path"] for r in result}
     assert set(summary) == set(names)
+    assert paths["dedupe_trips"] == f"{out}/dedupe_trips/current"
     for name in names:
-        expected = sorted(spark_rows(jobs.REPORTS[name](spark, d)), key=str)
-        written = sorted(spark_rows(spark.read.parquet(f"{out}/{name}")), key=str)
+        job = jobs.REPORTS[name](spark, d)
+        expected = sorted(spark_rows(job), key=str)
+        written = sorted(spark_rows(spark.read.parquet(paths[name]).select(*job.columns)), key=str)
         assert written == expected
         assert summary[name] == len(expected)
 

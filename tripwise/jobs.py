@@ -528,6 +528,18 @@ def approx_fare_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataF
 
 
 # Every report over the warehouse tables, by name, for runs of the whole set.
+# Jobs that write their own table into ``out_dir``, with the sub-folder holding
+# the table they return (empty when it is ``out_dir`` itself).
+TABLE_JOBS: dict[str, str] = {
+    "calendar": "",
+    "classify_trips": "",
+    "passenger_summary": "",
+    "repeat_trip_distribution": "",
+    "city_month_scorecard": "",
+    "dedupe_trips": "current",
+    "ingest_trip_landing": "trips",
+}
+
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "total_trips": total_trips,
     "total_fare": total_fare,
