@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import bpe, decontaminate, language, quality, secrets, token_files
+from tripwise.llm import bpe, decontaminate, jaccard_join, language, quality, secrets, token_files
 from tripwise.sources.scratch import shared_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -76,3 +76,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the score of the passage."""
     benchmark = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
     return decontaminate.find(documents(spark, tables_dir), benchmark)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return jaccard_join.groups(documents(spark, tables_dir), n=4, percent=85)
