@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwise.llm import bpe, decontaminate, jaccard_join, language, quality, secrets, token_files
+from tripwise.llm import bpe, decontaminate, jaccard_join, language, ppm, quality, repeats, secrets, token_files
 from tripwise.sources.scratch import shared_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +81,15 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return jaccard_join.groups(documents(spark, tables_dir), n=4, percent=85)
+
+
+def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model of six sevenths of them."""
+    held_out = "crc32(cast(doc_id as string)) % 7 = 2"
+    scores = ppm.score(documents(spark, tables_dir), f"not ({held_out})")
+    return scores.selectExpr("doc_id", f"{held_out} as held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that several documents hold."""
+    return repeats.find(documents(spark, tables_dir))
