@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tripwise.llm.words import Texts, slices, texts_of, with_columns
 from tripwise.sources.scratch import cut_lineage
 
-ORDER = 5
+ORDER = 6
 
 # Symbols beyond the bytes: the edge of a word, and the end of a text.
 EDGE, END = 256, 257
