@@ -12,10 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.words import runs, slices, texts_of
+from tripwise.operators.joins import join_back
 from tripwise.sources.scratch import cut_lineage
 
 # Words of the shortest passage that counts.
@@ -139,9 +140,10 @@ def find(docs: DataFrame, least: int = LEAST_WORDS, key: str = "doc_id", text: s
     documents hold; the ranges' edges are compared in a second, small pass.
     """
     docs = docs.select(key, text).filter(F.col(key).isNotNull() & F.col(text).isNotNull())
-    same = Window.partitionBy("run")
+    found = cut_lineage(anchors(docs, key, text, least))
     # A run in one document alone can't be part of a shared passage.
-    wanted = anchors(docs, key, text, least).withColumns({"x": F.min(key).over(same), "y": F.max(key).over(same)}).filter("x < y")
+    held = found.groupBy("run").agg(F.min(key).alias("x"), F.max(key).alias("y"), F.count("*").alias("n")).filter("x < y")
+    wanted = join_back(found, held.select("run", "n"), ["run"], "n")
     rows = cut_lineage(suffixes(docs, cut_lineage(wanted.select(key, "at")), key, text, least))
     order = ["right", "left", key, "at"]
     compared = cut_lineage(neighbours(rows.repartitionByRange(*order).sortWithinPartitions(*order), key, least))
