@@ -17,14 +17,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.llm.components import components
 from tripwise.llm.words import mix, shingles, slices, texts_of, with_columns
+from tripwise.operators.joins import join_back
 from tripwise.sources.scratch import cut_lineage
 
 # Grams in more than one of this many documents are ordered by their frequency, so that
@@ -92,7 +92,7 @@ def classes(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
                 sizes.append(len(grams))
                 ids.append(int(mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else None)
                 bits = np.bincount((grams >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(bits.astype(np.uint8)).tobytes())
+                sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 merged = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
                 at = np.minimum(np.searchsorted(frequent, grams), max(0, len(frequent) - 1))
                 hot = frequent[at] == grams if len(frequent) else np.zeros(len(grams), dtype=bool)
@@ -101,14 +101,14 @@ def classes(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
                     rest = grams[hot][np.argsort(counts[at[hot]], kind="stable")]
                     first = np.concatenate([first, rest[: merged - len(first)]])
                 short.append(first.view(np.int64))
-            return [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary()), pa.array(short, pa.list_(pa.int64()))]
+            return [pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.list_(pa.int64())), pa.array(short, pa.list_(pa.int64()))]
 
         return run
 
     fields = [
         T.StructField("n_shingles", T.LongType()),
         T.StructField("set_id", T.LongType()),
-        T.StructField("sketch", T.BinaryType()),
+        T.StructField("sketch", T.ArrayType(T.LongType())),
         T.StructField("short", T.ArrayType(T.LongType())),
     ]
     return with_columns(docs, fields, start, text).drop(text)
@@ -143,24 +143,34 @@ def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, key: str, text:
     return cut_lineage(both.select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"))
 
 
-def possible(group: pd.DataFrame, percent: int) -> pd.DataFrame:
+def near(pairs: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` that sizes and sketches allow to link."""
+    sides = [unique.selectExpr(f"set_id as {x}", f"n_shingles as n_{x}", f"sketch as sketch_{x}") for x in "ab"]
+    apart = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
+    both = pairs.join(sides[0], "a").join(sides[1], "b")
+    fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    return both.filter(fits).filter(f"{100 + percent} * {apart} <= {100 - percent} * (n_a + n_b)").select("a", "b")
+
+
+def possible(group: pa.Table, percent: int) -> pa.Table:
     """Pairs of a list's members in different components that sizes and sketches allow to link."""
-    size = group["n_shingles"].to_numpy()
-    order = np.argsort(size, kind="stable")
-    size, root, ids, block = size[order], *(group[c].to_numpy()[order] for c in ("root", "set_id", "block"))
-    bits = np.frombuffer(b"".join(group["sketch"].to_numpy()[order]), dtype=np.uint64).reshape(len(group), -1)
-    across = group["low"].iloc[0] != group["high"].iloc[0]
+    group = group.sort_by("n_shingles").combine_chunks()
+    size, root, ids, block = (group[c].to_numpy() for c in ("n_shingles", "root", "set_id", "block"))
+    bits = group["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), -1)
+    across = group["low"][0] != group["high"][0]
     last = np.searchsorted(size, 100 * size // percent, side="right")
-    found = []
-    for i in range(len(group)):
+    found = [np.zeros((2, 0), np.int64)]
+    for i in np.flatnonzero(last > np.arange(len(group)) + 1):
         others = slice(i + 1, last[i])
-        apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
-        near = (root[others] != root[i]) & ((100 + percent) * apart <= (100 - percent) * (size[others] + size[i]))
+        close = root[others] != root[i]
         if across:
-            near &= block[others] != block[i]
-        found.append(np.stack([np.full(int(near.sum()), ids[i]), ids[others][near]]))
-    a, b = np.concatenate([*found, np.zeros((2, 0), np.int64)], axis=1)
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            close &= block[others] != block[i]
+        if close.any():
+            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
+            close &= (100 + percent) * apart <= (100 - percent) * (size[others] + size[i])
+            found.append(np.stack([np.full(int(close.sum()), ids[i]), ids[others][close]]))
+    a, b = np.concatenate(found, axis=1)
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
 def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -174,32 +184,38 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
     docs = docs.select(key, text)
     rows = cut_lineage(classes(docs, text, n, percent))
     reps = rows.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("rep"))
-    unique = rows.filter("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "short")
-    lists = Window.partitionBy("gram")
-    merged = (
-        unique.select("set_id", "n_shingles", F.explode("short").alias("gram"))
-        .withColumns({"members": F.count("*").over(lists), "hub": F.min(F.struct("set_id", "n_shingles")).over(lists)})
-        .filter("members > 1")
-    )
-    merged = cut_lineage(merged)
-    fits = f"100 * least(hub.n_shingles, n_shingles) >= {percent} * greatest(hub.n_shingles, n_shingles)"
-    stars = merged.filter("set_id <> hub.set_id").filter(fits).selectExpr("hub.set_id as a", "set_id as b").distinct()
+    unique = rows.filter("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "sketch", "short")
+    unique = cut_lineage(unique)
+    short = unique.select("set_id", F.explode("short").alias("gram"))
+    lists = short.groupBy("gram").agg(F.count("*").alias("members"), F.min("set_id").alias("hub")).filter("members > 1")
+    merged = cut_lineage(join_back(short, lists, ["gram"], "members"))
+    # Each class meets the first member of the list that it shares most grams with.
+    met = merged.filter("set_id <> hub").groupBy("set_id", "hub").count()
+    stars = met.groupBy("set_id").agg(F.expr("max_by(hub, struct(count, hub))").alias("hub")).selectExpr("hub as a", "set_id as b")
+    stars = near(stars, unique, percent)
     links = verified(stars, docs, reps, key, text, n, percent)
 
     roots = components(links)
     rest = merged.filter("members > 2").drop("hub").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     rest = cut_lineage(rest.withColumn("root", F.coalesce("root", "set_id")))
-    mixed = rest.groupBy("gram").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x < y").select("gram")
-    sketches = rows.select("set_id", "sketch").dropDuplicates(["set_id"])
+    # Lists of the same members, told by their number and a hash, are compared once.
+    mixed = (
+        rest.groupBy("gram")
+        .agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("weight"), F.expr("bit_xor(xxhash64(set_id))").alias("same"))
+        .filter("x < y")
+        .groupBy("same", "weight")
+        .agg(F.min("gram").alias("gram"))
+        .select("gram", "weight")
+    )
     blocks = F.expr(f"cast(ceil(members / {BLOCK}) as int)")
     dealt = (
-        rest.join(mixed, "gram", "left_semi")
-        .join(sketches, "set_id")
+        join_back(rest, mixed, ["gram"], "weight")
+        .join(unique.select("set_id", "n_shingles", "sketch"), "set_id")
         .withColumn("block", F.pmod(F.hash("set_id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("gram", "set_id", "root", "n_shingles", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
-    pairs = dealt.groupBy("gram", "low", "high").applyInPandas(lambda g: possible(g, percent), "a long, b long").distinct()
+    pairs = dealt.groupBy("gram", "low", "high").applyInArrow(lambda g: possible(g, percent), "a long, b long").distinct()
     more = verified(pairs, docs, reps, key, text, n, percent)
 
     roots = components(links.unionByName(more)).withColumnRenamed("node", "set_id")
