@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tripwise.llm.tables import stored
 from tripwise.llm.words import list_column, slices, texts_of, with_columns
-from tripwise.sources.scratch import cut_lineage
 
 # Words in the shared table at most (about 20 bytes each); those of most partitions come
 # first. Any other word is encoded by the tasks that meet it, so results don't depend on it.
@@ -159,7 +159,7 @@ def shared_words(df: DataFrame, tokenizer_path: str, text: str = "text", limit:
         .agg(F.min("word").alias("word"), F.count("*").alias("parts"))
         .filter("parts > 1")
     )
-    words = cut_lineage(words)
+    words = stored(words)
     least, total = 2, 0
     for parts, n in sorted(words.groupBy("parts").count().toLocalIterator(), reverse=True):
         total += n

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.sources.scratch import cut_lineage
+from tripwise.llm.tables import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def components(links: DataFrame) -> DataFrame:
     larger ones, then the smaller ones. Chains halve from round to round, and a node
     with very many neighbours is only ever a minimum that partial sums carry.
     """
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a > b").distinct())
 
     def star(pairs: DataFrame, keep_larger: bool) -> DataFrame:
         least = pairs.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -31,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = edges.selectExpr("a as u", "b as v").unionByName(edges.selectExpr("b as u", "a as v"))
         large = star(both, keep_larger=True)
-        edges = cut_lineage(star(large.selectExpr("a as u", "b as v"), keep_larger=False))
+        edges = stored(star(large.selectExpr("a as u", "b as v"), keep_larger=False))
         after = trace(edges)
         if after == before:
             break

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.llm.tables import stored
 from tripwise.llm.words import Texts, runs, slices, texts_of
-from tripwise.sources.scratch import cut_lineage
 
 SEED_WORDS = 3
 
@@ -188,5 +188,5 @@ def scored(docs: DataFrame, shared, key: str, text: str, item: str, least: float
 
 def remove(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents that hold a benchmark item. Rows with a null key stay."""
-    found = cut_lineage(find(docs, benchmark, key, text).select(key).distinct())
+    found = stored(find(docs, benchmark, key, text).select(key).distinct())
     return docs.join(found, key, "left_anti")

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.llm.components import components
+from tripwise.llm.tables import stored
 from tripwise.llm.words import mix, shingles, slices, texts_of, with_columns
 from tripwise.operators.joins import join_back
-from tripwise.sources.scratch import cut_lineage
 
 # Grams in more than one of this many documents are ordered by their frequency, so that
 # few short lists are theirs. Their table has at most this many times the mean set size.
@@ -116,7 +116,7 @@ def classes(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
 
 def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
     """The pairs of classes ``a``, ``b`` that link, by probing one set for the grams of the other."""
-    pairs = cut_lineage(pairs)
+    pairs = stored(pairs)
     wanted = pairs.selectExpr("explode(array(a, b)) as set_id").distinct().join(reps.select("set_id", "rep"), "set_id")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +127,7 @@ def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, key: str, text:
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([x.tobytes() for x in grams], pa.binary())], ["set_id", "grams"])
 
     texts = docs.select(F.col(key).alias("rep"), text).join(wanted.select("rep").distinct(), "rep", "left_semi")
-    held = cut_lineage(texts.select(text).mapInArrow(sets, "set_id long, grams binary").dropDuplicates(["set_id"]))
+    held = stored(texts.select(text).mapInArrow(sets, "set_id long, grams binary").dropDuplicates(["set_id"]))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,7 +140,7 @@ def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, key: str, text:
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     both = pairs.join(held.selectExpr("set_id as a", "grams as x"), "a").join(held.selectExpr("set_id as b", "grams as y"), "b")
-    return cut_lineage(both.select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"))
+    return stored(both.select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"))
 
 
 def near(pairs: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
@@ -182,13 +182,13 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
     no words link with nothing. Rows with equal keys are documents of their own.
     """
     docs = docs.select(key, text)
-    rows = cut_lineage(classes(docs, text, n, percent))
+    rows = stored(classes(docs, text, n, percent))
     reps = rows.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("rep"))
     unique = rows.filter("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "sketch", "short")
-    unique = cut_lineage(unique)
+    unique = stored(unique)
     short = unique.select("set_id", F.explode("short").alias("gram"))
     lists = short.groupBy("gram").agg(F.count("*").alias("members"), F.min("set_id").alias("hub")).filter("members > 1")
-    merged = cut_lineage(join_back(short, lists, ["gram"], "members"))
+    merged = stored(join_back(short, lists, ["gram"], "members"))
     # Each class meets the first member of the list that it shares most grams with.
     met = merged.filter("set_id <> hub").groupBy("set_id", "hub").count()
     stars = met.groupBy("set_id").agg(F.expr("max_by(hub, struct(count, hub))").alias("hub")).selectExpr("hub as a", "set_id as b")
@@ -197,7 +197,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
 
     roots = components(links)
     rest = merged.filter("members > 2").drop("hub").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rest = cut_lineage(rest.withColumn("root", F.coalesce("root", "set_id")))
+    rest = stored(rest.withColumn("root", F.coalesce("root", "set_id")))
     # Lists of the same members, told by their number and a hash, are compared once.
     mixed = (
         rest.groupBy("gram")
@@ -228,4 +228,4 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
 def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without those that have a smaller key in their group."""
     rest = groups(docs, key=key, text=text).filter(f"component_id < {key}").select(key).distinct()
-    return docs.join(cut_lineage(rest), key, "left_anti")
+    return docs.join(stored(rest), key, "left_anti")

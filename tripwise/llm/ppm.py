@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripwise.llm.tables import stored
 from tripwise.llm.words import Texts, slices, texts_of, with_columns
-from tripwise.sources.scratch import cut_lineage
 
 ORDER = 6
 
@@ -149,7 +149,7 @@ def word_scores(words: DataFrame, texts: int) -> tuple[DataFrame, float]:
     parts share; the parts' scores of a word add up.
     """
     spark = words.sparkSession
-    counts = cut_lineage(trie_counts(words))
+    counts = stored(trie_counts(words))
     size = counts.count()
     bare = counts.groupBy(F.expr("entry & 511").alias("entry")).agg(F.sum("n").alias("n")).toPandas()
     parts = 1 + size // TRIE_ENTRIES
@@ -176,7 +176,7 @@ def word_scores(words: DataFrame, texts: int) -> tuple[DataFrame, float]:
                 total = pa.array(batch.column("ppm").to_numpy() + score)
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word_id", "word", "n")), total], ["word_id", "word", "n", "ppm"])
 
-        words = cut_lineage(words.mapInArrow(run, "word_id long, word binary, n long, ppm double"))
+        words = stored(words.mapInArrow(run, "word_id long, word binary, n long, ppm double"))
     return words.drop("word"), end
 
 
@@ -202,7 +202,7 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text")
     """
     docs = docs.select(key, text, F.coalesce(F.expr(learn), F.lit(False)).alias("learn"))
     texts = docs.filter("learn").count()
-    words, end = word_scores(cut_lineage(distinct_words(docs, text, "learn")), texts)
+    words, end = word_scores(stored(distinct_words(docs, text, "learn")), texts)
     total, kinds = words.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, kinds = total + texts, kinds + (texts > 0)
     table = words.orderBy(F.desc("n"), "word_id").limit(TABLE_WORDS).toArrow()
@@ -235,7 +235,7 @@ def score(docs: DataFrame, learn: str, key: str = "doc_id", text: str = "text")
         T.StructField("rest", T.ArrayType(T.LongType())),
     ]
     first = with_columns(docs, fields, start, text).drop(text, "learn")
-    first = cut_lineage(first.withColumn("row_id", F.expr("uuid()")))
+    first = stored(first.withColumn("row_id", F.expr("uuid()")))
     rest = first.select("row_id", F.explode("rest").alias("word_id")).join(words, "word_id")
     added = rest.groupBy("row_id").agg(
         F.expr("count_if(n > 0)").alias("known"), F.sum(F.log10((F.col("n") + 1) / unit)).alias("base"), F.sum("ppm").alias("ppm")

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.sources.scratch import cut_lineage
+from tripwise.llm.tables import stored
 
 # A word is a run of characters other than blanks, tabs and line ends.
 BLANK = r"[\x20\x09-\x0D]+"
@@ -140,12 +140,12 @@ def minimum_covariance(rows: DataFrame, features: Sequence[str], floors: Sequenc
     spread = rows.join(middle, "grp").groupBy("grp").agg(*[F.first(f"m_{i}").alias(f"m_{i}") for i in n], *away)
     # 1.4826 turns the median deviation of a normal variable into its standard deviation.
     start = {f"c_{i}_{j}": F.expr(f"pow(1.4826 * s_{i}, 2) + {floors[i] ** 2}") if i == j else F.lit(0.0) for j in n for i in range(j + 1)}
-    estimates = cut_lineage(spread.withColumns(start).drop(*[f"s_{i}" for i in n]))
+    estimates = stored(spread.withColumns(start).drop(*[f"s_{i}" for i in n]))
     for _ in range(STEPS):
         near = distances(rows, estimates, features)
         limits = near.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("most"))
         core = near.join(limits, "grp").filter("d2 <= most")
-        estimates = cut_lineage(moments(core, features, floors, CORE_SCALE))
+        estimates = stored(moments(core, features, floors, CORE_SCALE))
     return estimates
 
 
@@ -160,7 +160,7 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", groups: Sequ
     named = [F.coalesce(F.col(g).cast("string"), F.lit("")) for g in groups]
     stats = statistics(docs.select(F.col(key), F.col(text), named[0].alias("_wide"), F.to_json(F.array(*named)).alias("_narrow")), text)
     stats = stats.drop(text).withColumns({f: F.expr(e) for f, (e, _) in FEATURES.items()})
-    stats = cut_lineage(stats.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")))
+    stats = stored(stats.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")))
     sizes = stats.filter("not base_failed").groupBy("_narrow").count().filter(F.col("count") >= LEAST_GROUP)
     rows = stats.join(sizes, "_narrow", "left").withColumn("grp", F.expr("if(count is null, _wide, _narrow)")).drop("count")
     features, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripwise.llm.tables import stored
 from tripwise.llm.words import runs, slices, texts_of
 from tripwise.operators.joins import join_back
-from tripwise.sources.scratch import cut_lineage
 
 # Words of the shortest passage that counts.
 LEAST_WORDS = 50
@@ -140,13 +140,13 @@ def find(docs: DataFrame, least: int = LEAST_WORDS, key: str = "doc_id", text: s
     documents hold; the ranges' edges are compared in a second, small pass.
     """
     docs = docs.select(key, text).filter(F.col(key).isNotNull() & F.col(text).isNotNull())
-    found = cut_lineage(anchors(docs, key, text, least))
+    found = stored(anchors(docs, key, text, least))
     # A run in one document alone can't be part of a shared passage.
     held = found.groupBy("run").agg(F.min(key).alias("x"), F.max(key).alias("y"), F.count("*").alias("n")).filter("x < y")
     wanted = join_back(found, held.select("run", "n"), ["run"], "n")
-    rows = cut_lineage(suffixes(docs, cut_lineage(wanted.select(key, "at")), key, text, least))
+    rows = stored(suffixes(docs, stored(wanted.select(key, "at")), key, text, least))
     order = ["right", "left", key, "at"]
-    compared = cut_lineage(neighbours(rows.repartitionByRange(*order).sortWithinPartitions(*order), key, least))
+    compared = stored(neighbours(rows.repartitionByRange(*order).sortWithinPartitions(*order), key, least))
     edges = compared.filter("at is not null").select(key, "at", "right", "left").distinct()
     across = neighbours(edges.coalesce(1).sortWithinPartitions(*order), key, least)
     spans = compared.unionByName(across).filter("start is not null").select(key, "start", "end").distinct()
