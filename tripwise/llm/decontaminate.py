@@ -36,7 +36,7 @@ PASS_WORDS = 20_000_000
 class Items:
     """Word hashes of the items of one pass, and their seeds by hash."""
 
-    def __init__(self, ids: list, texts: Texts):
+    def __init__(self, ids: pa.Array, texts: Texts):
         self.ids = ids
         self.words = texts.hashes()
         self.first = texts.first
@@ -142,7 +142,7 @@ def find(
     for part in range(parts):
         own = items.filter(F.expr(f"pmod(xxhash64(item), {parts})") == part).toArrow().combine_chunks()
         batch = own.to_batches()[0] if own.num_rows else pa.RecordBatch.from_pylist([], own.schema)
-        table = Items(batch.column("item").to_pylist(), texts_of(batch))
+        table = Items(batch.column("item"), texts_of(batch))
         seeds = np.unique(table.seed)
         table.keep_rare(seeds, seed_counts(narrow, seeds, text))
         result = scored(narrow, spark.sparkContext.broadcast(table), key, text, item, least, kinds)
@@ -179,7 +179,7 @@ def scored(docs: DataFrame, shared, key: str, text: str, item: str, least: float
                         best[row, one] = max(best.get((row, one), (0.0, 0)), (score, end))
                 if best:
                     keys = part.column(key).take(pa.array([r for r, _ in best]))
-                    ids = pa.array([shared.value.ids[i] for _, i in best])
+                    ids = shared.value.ids.take(pa.array([i for _, i in best]))
                     values = [pa.array(x) for x in zip(*best.values(), strict=True)]
                     yield pa.RecordBatch.from_arrays([keys, ids, *values], [key, item, "score", "end_word"])
 
