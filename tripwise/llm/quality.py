@@ -57,13 +57,13 @@ def statistics(docs: DataFrame, text: str = "text") -> DataFrame:
             "_words": F.expr(f"filter(split({t}, r'{BLANK}'), x -> x != '')"),
             "_lines": F.expr(f"filter(split({t}, '\\n'), x -> rlike(x, r'[^\\x20\\x09-\\x0D]'))"),
             "n_symbols": F.expr(f"cast(length({t}) - length(translate({t}, '#*$%&|<>', '')) as bigint)"),
-            "word_chars": F.expr(f"cast(length(translate({t}, ' \\t\\n\\u000b\\f\\r', '')) as bigint)"),
         }
     )
     runs = f"transform(sequence(1, size(_words) - {WINDOW - 1}), i -> xxhash64(slice(_words, i, {WINDOW})))"
     counted = words.withColumns(
         {
             "n_words": F.expr("cast(size(_words) as bigint)"),
+            "word_chars": F.expr("cast(length(array_join(_words, '')) as bigint)"),
             "n_lines": F.expr("cast(size(_lines) as bigint)"),
             "n_dup_lines": F.expr("cast(size(_lines) - size(array_distinct(_lines)) as bigint)"),
             "_runs": F.expr(f"if(size(_words) > {WINDOW}, {runs}, cast(array() as array<bigint>))"),
