@@ -5,6 +5,7 @@ import pytest
 from tests.conftest import tables_dir
 from tests.oracle import duck
 from tripwise import jobs
+from tripwise.plans import approx
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -56,3 +57,13 @@ def test_fare_quantiles_within_rank_bounds(spark, folder):
             target = p * n
             # Some rank of v among the sorted fares lies within 1% of the count of the exact rank.
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (r.city_id, name, v, lo, hi, target)
+
+
+def test_small_groups_stay_within_two(spark):
+    # Made-up riders: 3,000 cities with 99 each, some of them on several trips.
+    trips = spark.range(3000 * 150).selectExpr(
+        "cast(id div 150 as string) as city_id", "date'2024-01-05' as date", "id div 150 * 1000 + id % 150 % 99 as passenger_id"
+    )
+    counts = approx.approx_distinct_passengers_city_month(trips)
+    assert counts.count() == 3000
+    assert counts.filter("abs(passengers - 99) > 2").count() == 0
