@@ -140,11 +140,12 @@ def _brute_force_outcomes(trips: pd.DataFrame, window: int) -> dict:
     end = t["date"].max()
     out = {}
     for (city, pid), g in t.groupby(["city_id", "passenger_id"]):
-        days = sorted(g["date"])
-        first = days[0]
-        again = len(days) >= 2 and (days[1] - first).days <= window
+        first = g["date"].min()
+        same_day = set(g.loc[g["date"] == first, "trip_id"].fillna(""))
+        later = [d for d in g["date"] if d > first]
+        again = len(same_day) > 1 or any((d - first).days <= window for d in later)
         known = (end - first).days >= window
-        out[(city, int(pid))] = (first, 1.0 if again else (0.0 if known else None))
+        out[(city, int(pid))] = (first, float(again) if known else None)
     return out
 
 
@@ -165,3 +166,23 @@ def test_propensity_ranks_held_out_passengers(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="propensity", labelCol="rode_again").evaluate(held)
     assert auc > 0.65
     assert out.filter("propensity IS NULL OR propensity < 0 OR propensity > 1").count() == 0
+
+
+def test_outcome_needs_a_finished_window_and_another_trip(spark):
+    # Made-up riders; the last row only ends the data.
+    first = dt.date(2024, 1, 5)
+    late = dt.date(2024, 6, 1)
+    rows = [
+        _trip(1, first, "AA", pid=1),
+        _trip(1, first, "AA", pid=1),
+        _trip(2, first, "AA", pid=2),
+        _trip(3, first, "AA", pid=2),
+        _trip(4, late, "AA", pid=3),
+        _trip(5, late + dt.timedelta(days=3), "AA", pid=3),
+        _trip(6, late, "AA", pid=4),
+        _trip(7, late + dt.timedelta(days=9), "AA"),
+        _trip(8, late + dt.timedelta(days=9), "AA", pid=5),
+    ]
+    firsts = propensity.first_trips(spark.createDataFrame(rows, FACT_TRIPS))
+    got = {r["passenger_id"]: r["rode_again"] for r in firsts.collect()}
+    assert got == {1: 0.0, 2: 1.0, 3: None, 4: None, 5: None}
