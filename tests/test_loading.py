@@ -3,14 +3,15 @@
 import os
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.conftest import tables_dir
 from tests.oracle import spark_rows
 from tripwise import jobs
 from tripwise.run_all import run_all_reports
 from tripwise.sources.reference import ReferenceFileError, load_reference_tables, read_reference_csv
-from tripwise.sources.schemas import FACT_PASSENGER_SUMMARY, REFERENCE_TABLES
-from tripwise.sources.tables import read_table
+from tripwise.sources.schemas import DIM_CITY, FACT_PASSENGER_SUMMARY, REFERENCE_TABLES
+from tripwise.sources.tables import TableSchemaError, read_table
 
 
 def _write_csv(path, text):
@@ -44,6 +45,37 @@ def test_missing_column_is_rejected(spark, scratch):
         read_reference_csv(spark, path, FACT_PASSENGER_SUMMARY)
 
 
+def test_files_with_columns_in_another_order_are_rejected(spark, scratch):
+    folder = os.path.join(scratch, "s.csv")
+    names = ["month", "city_id", "new_passengers", "repeat_passengers", "total_passengers"]
+    _write_csv(f"{folder}/a.csv", ",".join(names) + "\n2024-01-01,AB01,1,2,3\n")
+    names[2], names[4] = names[4], names[2]
+    _write_csv(f"{folder}/b.csv", ",".join(names) + "\n2024-01-01,AB01,3,2,1\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read_reference_csv(spark, folder, FACT_PASSENGER_SUMMARY).collect()
+
+
+def test_undeclared_column_is_rejected(spark, scratch):
+    path = os.path.join(scratch, "c.csv")
+    _write_csv(path, "city_id,city_name,region\nAB01,Abbey,North\n")
+    with pytest.raises(ReferenceFileError, match="region"):
+        read_reference_csv(spark, path, DIM_CITY)
+
+
+@pytest.mark.parametrize("kind,value", [("decimal(4,2)", "8.256"), ("date", "2024")])
+def test_value_that_would_change_is_rejected(spark, scratch, kind, value):
+    path = os.path.join(scratch, "v.csv")
+    _write_csv(path, f"v,w\n{value},1\n")
+    with pytest.raises(ReferenceFileError, match="fit their type"):
+        read_reference_csv(spark, path, StructType.fromDDL(f"v {kind}, w int"))
+
+
+def test_drifted_table_is_rejected(spark, scratch):
+    spark.sql("select 'AB01' as city_id, 1 as city_name").write.parquet(f"{scratch}/dim_city.parquet")
+    with pytest.raises(TableSchemaError, match="city_name"):
+        read_table(spark, scratch, "dim_city")
+
+
 def test_value_of_wrong_type_is_rejected(spark, scratch):
     path = os.path.join(scratch, "s.csv")
     _write_csv(

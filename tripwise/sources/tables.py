@@ -18,9 +18,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+class TableSchemaError(ValueError):
+    """A table's files lack declared columns or hold them with another type."""
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one warehouse table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Read one warehouse table with its declared columns, bound by name.
+
+    A missing column or another type raises ``TableSchemaError``: read with the declared
+    schema alone, such a column would be null in every row. Other columns are left out.
+    """
+    path, declared = table_path(tables_dir, name), TABLE_SCHEMAS[name]
+    stored = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema}
+    wrong = [f.name for f in declared if stored.get(f.name.lower()) != f.dataType]
+    if wrong:
+        raise TableSchemaError(f"{path}: columns that are missing or have another type: {wrong}")
+    return spark.read.schema(declared).parquet(path)
 
 
 class TripTables:
