@@ -221,3 +221,16 @@ def test_table_jobs_write_their_tables_and_quarantines(spark, scratch):
     months = {r["month"] for r in summary.select("month").distinct().collect()}
     written = spark.read.parquet(f"{scratch}/summary")
     assert {r["month"] for r in written.select("month").distinct().collect()} == months
+
+
+def test_padded_numbers_are_valid_and_trailing_line_breaks_are_not(spark):
+    # Made-up lines: whole numbers with many leading zeros, and a distance before a line break.
+    names = "trip_id trip_date city_id passenger_type distance_km fare_amount passenger_rating driver_rating passenger_id source_file".split()
+    rows = [
+        ("A", "2024-01-05", "AB01", "new", "0000000000003.5", "10", "00000000000007", "8", "0" * 25 + "12", "f"),
+        ("B", "2024-01-05", "AB01", "new", "3.5\n", "10", "7", "8", "12", "f"),
+    ]
+    lines = spark.createDataFrame(rows, names).selectExpr("*", "1L as line_number", "timestamp'2024-02-01' as received_at")
+    got = {r["trip_id"]: r for r in check_landing(lines).collect()}
+    assert (got["A"]["reason"], got["A"]["passenger_rating"], got["A"]["passenger_id"]) == (None, 7, 12)
+    assert got["B"]["reason"] == "bad distance_km"
