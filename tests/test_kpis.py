@@ -58,3 +58,17 @@ def test_empty_input_gives_one_row(spark):
     r = row[0]
     assert r.total_trips == 0 and r.total_fare is None and r.new_trips == 0
     assert r.avg_fare_per_trip is None and r.new_trip_pct is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_key_metrics_equal_the_single_reports(spark, folder):
+    d = tables_dir(folder)
+    all_metrics = jobs.key_metrics(spark, d)
+    row, kinds, seen = all_metrics.first(), dict(all_metrics.dtypes), set()
+    for job, _ in CASES:
+        if job is not jobs.key_averages_integer_division and job is not jobs.trip_type_share:
+            one = job(spark, d)
+            for name, kind in one.dtypes:
+                assert (row[name], kinds[name]) == (one.first()[name], kind), name
+                seen.add(name)
+    assert len(seen) >= 14

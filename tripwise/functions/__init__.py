@@ -2,7 +2,6 @@
 
 from tripwise.functions.columns import (
     day_type,
-    exact_ratio,
     fare_cents,
     month_key,
     month_name,
@@ -14,7 +13,6 @@ from tripwise.functions.columns import (
 
 __all__ = [
     "day_type",
-    "exact_ratio",
     "fare_cents",
     "month_key",
     "month_name",

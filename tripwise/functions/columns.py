@@ -48,11 +48,6 @@ def fare_cents(col: str | Column) -> Column:
     return (_col(col) * 100).cast(EXACT_INT)
 
 
-def exact_ratio(n: str | Column, d: str | Column, places: int = 2) -> Column:
-    """Alias of :func:`ratio_rounded`."""
-    return ratio_rounded(n, d, places)
-
-
 def ratio_rounded(n: str | Column, d: str | Column, places: int = 2) -> Column:
     """``n / d`` rounded half away from zero to ``places`` decimals, as a double.
 

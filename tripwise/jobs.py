@@ -556,6 +556,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "new_passengers": new_passengers,
     "repeat_passengers": repeat_passengers,
     "repeat_passenger_rate": repeat_passenger_rate,
+    "key_metrics": key_metrics,
     "city_fare_trip_summary": city_fare_trip_summary,
     "city_fare_and_distance": city_fare_and_distance,
     "fare_per_km_by_day_type": fare_per_km_by_day_type,
