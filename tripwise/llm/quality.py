@@ -5,7 +5,7 @@ source), the minimum covariance determinant estimate finds the half or more of i
 texts that vary least together and takes their mean and covariance; texts far from it
 by Mahalanobis distance are rejected. The estimate is refined by concentration steps:
 each is one aggregation of sums per group, so a group that holds most rows costs no
-more than any other. Everything is a built-in column expression.
+more than any other, and estimates are broadcast to the texts while they are few. Everything is a built-in column expression.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.tables import stored
+from tripwise.operators.joins import broadcast_if_small
 
 # A word is a run of characters other than blanks, tabs and line ends.
 BLANK = r"[\x20\x09-\x0D]+"
@@ -109,7 +110,7 @@ def distances(rows: DataFrame, estimates: DataFrame, features: Sequence[str]) ->
         estimates = estimates.withColumns({k: F.expr(v) for k, v in column.items()})
     n = range(len(features))
     estimates = estimates.select("grp", *[f"m_{i}" for i in n], *[f"l_{i}_{j}" for i in n for j in range(i + 1)])
-    joined = rows.join(estimates, "grp")
+    joined = rows.join(broadcast_if_small(estimates), "grp")
     for i, name in enumerate(features):
         rest = " ".join(f"- l_{i}_{k} * z_{k}" for k in range(i))
         joined = joined.withColumn(f"z_{i}", F.expr(f"({name} - m_{i} {rest}) / l_{i}_{i}"))
@@ -137,14 +138,14 @@ def minimum_covariance(rows: DataFrame, features: Sequence[str], floors: Sequenc
     n = range(len(features))
     middle = rows.groupBy("grp").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"m_{i}") for i, f in enumerate(features)])
     away = [F.percentile_approx(F.abs(F.col(f) - F.col(f"m_{i}")), 0.5, 1000).alias(f"s_{i}") for i, f in enumerate(features)]
-    spread = rows.join(middle, "grp").groupBy("grp").agg(*[F.first(f"m_{i}").alias(f"m_{i}") for i in n], *away)
+    spread = rows.join(broadcast_if_small(stored(middle)), "grp").groupBy("grp").agg(*[F.first(f"m_{i}").alias(f"m_{i}") for i in n], *away)
     # 1.4826 turns the median deviation of a normal variable into its standard deviation.
     start = {f"c_{i}_{j}": F.expr(f"pow(1.4826 * s_{i}, 2) + {floors[i] ** 2}") if i == j else F.lit(0.0) for j in n for i in range(j + 1)}
     estimates = stored(spread.withColumns(start).drop(*[f"s_{i}" for i in n]))
     for _ in range(STEPS):
         near = distances(rows, estimates, features)
         limits = near.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("most"))
-        core = near.join(limits, "grp").filter("d2 <= most")
+        core = near.join(broadcast_if_small(stored(limits)), "grp").filter("d2 <= most")
         estimates = stored(moments(core, features, floors, CORE_SCALE))
     return estimates
 
@@ -162,7 +163,7 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", groups: Sequ
     stats = stats.drop(text).withColumns({f: F.expr(e) for f, (e, _) in FEATURES.items()})
     stats = stored(stats.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")))
     sizes = stats.filter("not base_failed").groupBy("_narrow").count().filter(F.col("count") >= LEAST_GROUP)
-    rows = stats.join(sizes, "_narrow", "left").withColumn("grp", F.expr("if(count is null, _wide, _narrow)")).drop("count")
+    rows = stats.join(broadcast_if_small(stored(sizes)), "_narrow", "left").withColumn("grp", F.expr("if(count is null, _wide, _narrow)")).drop("count")
     features, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
     sound = rows.filter("not base_failed")
     judged = distances(sound, minimum_covariance(sound, features, floors), features).withColumn("kept", F.col("d2") <= CUTOFF)
