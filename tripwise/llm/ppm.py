@@ -155,24 +155,26 @@ def word_scores(words: DataFrame, texts: int) -> tuple[DataFrame, float]:
     parts = 1 + size // TRIE_ENTRIES
     words, end = words.withColumn("ppm", F.lit(0.0)), 0.0
     for part in range(parts):
-        own = counts.filter(F.expr(f"((entry >> 9) & 511) % {parts}") == part).toPandas()
-        keys = own["entry"].to_numpy(dtype=np.uint64)
-        n = own["n"].to_numpy(dtype=np.float64)
+        own = counts.filter(F.expr(f"((entry >> 9) & 511) % {parts}") == part).toArrow()
+        keys = own["entry"].to_numpy().view(np.uint64)
+        n = own["n"].to_numpy().astype(np.float64)
         last = np.uint64(end_entry())
         if EDGE % parts == part:
             keys, n = np.append(keys, last), np.append(n, max(1, texts))
-        trie = Trie(keys, n)
-        if parts > 1:
-            share_bare_counts(trie, bare, texts)
-        if EDGE % parts == part:
-            end = float(trie.log10(np.array([last]))[0])
-        shared = spark.sparkContext.broadcast(trie)
+            # The end has been seen after its longest context, so nothing else bears on it.
+            beside = keys >> BITS == last >> BITS
+            end = float(Trie(keys[beside], n[beside]).log10(np.array([last]))[0])
+        shared = spark.sparkContext.broadcast((keys, n))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared, part=part) -> Iterator[pa.RecordBatch]:
+            # The counts are a tenth of the trie's size, so each task builds it from them.
+            trie = Trie(*shared.value)
+            if parts > 1:
+                share_bare_counts(trie, bare, texts)
             for batch in batches:
                 entry, row = contexts(batch.column("word"))
                 own = (entry >> BITS) % np.uint64(512) % np.uint64(parts) == part
-                score = np.bincount(row[own], weights=shared.value.log10(entry[own]), minlength=batch.num_rows)
+                score = np.bincount(row[own], weights=trie.log10(entry[own]), minlength=batch.num_rows)
                 total = pa.array(batch.column("ppm").to_numpy() + score)
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("word_id", "word", "n")), total], ["word_id", "word", "n", "ppm"])
 
