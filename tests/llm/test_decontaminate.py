@@ -36,3 +36,19 @@ def test_copies_and_edits(spark):
     assert {r.doc_id for r in kept.collect()} == {*range(100, 120), 200, 201, 202}
     assert decontaminate.find(docs, benchmark.limit(0)).count() == 0
     assert decontaminate.find(docs.limit(0), benchmark).count() == 0
+
+
+def test_every_fifth_word_changed(spark):
+    """Copies are found by runs that occur elsewhere too, though their broken runs occur nowhere."""
+    rng = random.Random(8)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(rng.choice((15, 20, 25, 38)))] for _ in range(40)]
+    rows = []
+    for i, item in enumerate(items):
+        copy = [f"changed{i}x{k}" if k % 5 == i % 5 else w for k, w in enumerate(item)]
+        around = [f"w{rng.randrange(3000)}" for _ in range(60)]
+        rows.append((i, " ".join(around[:30] + copy + around[30:])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id int, text string")
+    got = decontaminate.find(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(i, i) for i in range(40)]
+    assert all(0.5 <= r.score < 1 for r in got)

@@ -1,10 +1,9 @@
 """Benchmark items that reappear in training texts, copied, edited or paraphrased.
 
-Each run of three words of an item is a possible seed. The runs that are rare in the
-corpus are kept, so that every stretch of an item has one, and are joined with the
-texts. Where a seed meets a text, a Smith-Waterman alignment of the item with the words
-around it scores the passage; insertions, deletions and changed words only lower the
-score.
+Each run of three words of an item is a seed, common or not, and is looked up in the
+texts. Where a seed meets a text and the words around it hold enough of the item's, a
+Smith-Waterman alignment of the item with them scores the passage; insertions, deletions
+and changed words only lower the score.
 """
 
 from __future__ import annotations
@@ -21,9 +20,6 @@ from tripwise.llm.words import Texts, runs, slices, texts_of
 
 SEED_WORDS = 3
 
-# Of this many seeds in a row, the rarest is kept.
-STRETCH = 4
-
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # Share of the score of an exact copy from which a passage counts.
@@ -41,20 +37,11 @@ class Items:
         self.words = texts.hashes()
         self.first = texts.first
         at = [np.arange(a, max(a, b - SEED_WORDS + 1)) for a, b in zip(self.first[:-1], self.first[1:], strict=True)]
-        self.at = np.concatenate([*at, np.zeros(0, np.int64)]).astype(np.int64)
-        self.item = np.repeat(np.arange(len(ids)), [len(x) for x in at])
-        self.seed = runs(self.words, SEED_WORDS)[self.at] if len(self.at) else np.zeros(0, np.uint64)
-
-    def keep_rare(self, seeds: np.ndarray, counts: np.ndarray) -> None:
-        """Of each ``STRETCH`` seeds in a row, keep the one that fewest texts hold."""
-        count = counts[np.searchsorted(seeds, self.seed)]
-        kept = np.zeros(len(self.seed), dtype=bool)
-        cuts = np.searchsorted(self.item, np.arange(len(self.ids) + 1))
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            for i in range(a, max(a + 1, b - STRETCH + 1) if b > a else a):
-                kept[i + int(np.argmin(count[i : min(b, i + STRETCH)]))] = True
-        order = np.argsort(self.seed[kept], kind="stable")
-        self.seed, self.at, self.item = (x[kept][order] for x in (self.seed, self.at, self.item))
+        places = np.concatenate([*at, np.zeros(0, np.int64)]).astype(np.int64)
+        item = np.repeat(np.arange(len(ids)), [len(x) for x in at])
+        seed = runs(self.words, SEED_WORDS)[places] if len(places) else np.zeros(0, np.uint64)
+        order = np.argsort(seed, kind="stable")
+        self.seed, self.at, self.item = seed[order], places[order], item[order]
 
 
 def hits(texts: Texts, hashes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +77,18 @@ def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return best, end
 
 
-def passages(batch: pa.RecordBatch, text: str, items: Items) -> Iterator[tuple[int, int, float, int]]:
-    """Row, item, score and last word of the best passage for each text and item that share a seed."""
+def held_words(item: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """How many of an item's words occur in each passage: no alignment can match more."""
+    words, counts = np.unique(item, return_counts=True)
+    place = np.minimum(np.searchsorted(words, passages), len(words) - 1)
+    row, column = np.nonzero(words[place] == passages)
+    held = np.zeros((len(passages), len(words)), dtype=bool)
+    held[row, place[row, column]] = True
+    return held @ counts
+
+
+def passages(batch: pa.RecordBatch, text: str, items: Items, least: float) -> Iterator[tuple[int, int, float, int]]:
+    """Row, item, score and last word of the best passage around each seed, if it may score ``least``."""
     texts = texts_of(batch, text)
     hashes = texts.hashes()
     seeds, begin = np.unique(items.seed, return_index=True)
@@ -117,6 +114,10 @@ def passages(batch: pa.RecordBatch, text: str, items: Items) -> Iterator[tuple[i
             where = begins[few][:, None] + np.arange(-pad, len(words) + 2 * pad)
             inside = (where >= texts.first[row[few]][:, None]) & (where < texts.first[row[few] + 1][:, None])
             window = np.where(inside, hashes[np.clip(where, 0, len(hashes) - 1)], np.uint64(0))
+            enough = held_words(words, window) >= least * len(words)
+            if not enough.any():
+                continue
+            few, window = few[enough], window[enough]
             score, end = align(words, window)
             for i, s, e in zip(few, score, end, strict=True):
                 yield int(row[i]), int(one), float(s) / (MATCH * len(words)), int(begins[i] - pad + e - texts.first[row[i]])
@@ -130,7 +131,7 @@ def find(
     Returns the document's key, the item's, ``score`` (1 for an exact copy) and
     ``end_word``, the number of words up to the end of the passage. Null or empty texts
     and items of fewer than three words match nothing. The benchmark is taken in parts
-    of ``PASS_WORDS``, with two passes over the texts for each.
+    of ``PASS_WORDS``, with one pass over the texts for each.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).alias("item"), F.col("text").alias("text")).filter("text is not null")
@@ -143,38 +144,17 @@ def find(
         own = items.filter(F.expr(f"pmod(xxhash64(item), {parts})") == part).toArrow().combine_chunks()
         batch = own.to_batches()[0] if own.num_rows else pa.RecordBatch.from_pylist([], own.schema)
         table = Items(batch.column("item"), texts_of(batch))
-        seeds = np.unique(table.seed)
-        table.keep_rare(seeds, seed_counts(narrow, seeds, text))
         result = scored(narrow, spark.sparkContext.broadcast(table), key, text, item, least, kinds)
         found = result if found is None else found.unionByName(result)
     return found
 
 
-def seed_counts(docs: DataFrame, seeds: np.ndarray, text: str) -> np.ndarray:
-    """How often each seed occurs in the texts."""
-    shared = docs.sparkSession.sparkContext.broadcast(seeds)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value), dtype=np.int64)
-        for batch in batches:
-            for part in slices(batch, text):
-                texts = texts_of(part, text)
-                total += np.bincount(hits(texts, texts.hashes(), shared.value)[1], minlength=len(total))
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["place", "n"])
-
-    counts = np.zeros(len(seeds), dtype=np.int64)
-    rows = docs.select(text).mapInArrow(run, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts[rows["place"].to_numpy(dtype=np.int64)] = rows["n"]
-    return counts
-
-
 def scored(docs: DataFrame, shared, key: str, text: str, item: str, least: float, kinds: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, text):
                 best: dict[tuple[int, int], tuple[float, int]] = {}
-                for row, one, score, end in passages(part, text, shared.value):
+                for row, one, score, end in passages(part, text, shared.value, least):
                     if score >= least:
                         best[row, one] = max(best.get((row, one), (0.0, 0)), (score, end))
                 if best:
