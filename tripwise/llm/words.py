@@ -76,6 +76,10 @@ class Texts:
     def word(self, i: int) -> bytes:
         return self.data[self.starts[i] : self.ends[i]].tobytes()
 
+    def solid(self) -> np.ndarray:
+        """The bytes of all words, one after the other."""
+        return self.data[~_BLANK[self.data]]
+
 
 def runs(hashes: np.ndarray, k: int) -> np.ndarray:
     """A hash for each run of ``k`` words, by its first word; none for the last k - 1."""
