@@ -48,6 +48,18 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
         assert sorted(map(tuple, got.collect())) == plain_groups(rows, n, percent)
 
 
+def test_families_of_short_texts(spark):
+    """A text and its copies without the first or the last word share few lists, some of two members."""
+    rng = random.Random(9)
+    texts = []
+    for _ in range(500):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(10)]
+        texts += [" ".join(w) for w in (words, words[1:], words[:-1])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.groups(df, 4, 85).collect()}
+    assert got == {key: least for key, _, least in plain_groups(list(enumerate(texts)), 4, 85)}
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}

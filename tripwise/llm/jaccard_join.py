@@ -7,7 +7,7 @@ others, the short lists, which Spark's shuffle merges; the long ones are then pr
 by binary search for those candidates alone.
 
 Documents with equal sets are one class. The short lists first link each class with one
-member of each list; what remains is compared across the groups found so far, behind a
+member of its nearest list and of each list of two; what remains is compared across the groups found so far, behind a
 bound on the difference of two sets that sketches of their parities give. Both bounds
 are exact, so no link between groups is lost, and pairs within a group are not listed.
 """
@@ -189,9 +189,11 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
     short = unique.select("set_id", F.explode("short").alias("gram"))
     lists = short.groupBy("gram").agg(F.count("*").alias("members"), F.min("set_id").alias("hub")).filter("members > 1")
     merged = stored(join_back(short, lists, ["gram"], "members"))
-    # Each class meets the first member of the list that it shares most grams with.
-    met = merged.filter("set_id <> hub").groupBy("set_id", "hub").count()
+    # Each class meets the first member of the list that it shares most grams with, and
+    # whoever is alone with it in a list. Lists of two are then done with.
+    met = merged.filter("set_id <> hub").groupBy("set_id", "hub").agg(F.count("*").alias("count"), F.min("members").alias("members"))
     stars = met.groupBy("set_id").agg(F.expr("max_by(hub, struct(count, hub))").alias("hub")).selectExpr("hub as a", "set_id as b")
+    stars = stars.unionByName(met.filter("members = 2").selectExpr("hub as a", "set_id as b")).distinct()
     stars = near(stars, unique, percent)
     links = verified(stars, docs, reps, key, text, n, percent)
 
