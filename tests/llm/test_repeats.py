@@ -32,5 +32,27 @@ def test_planted_passages(spark):
         assert len(got[k]) == 1 and a <= c and d <= b and d - c >= 50
 
 
+def test_copies_apart_in_sorted_order(spark):
+    """Passages that end in a line of many texts are found, and every copy within one document."""
+    rng = random.Random(11)
+
+    def words(n):
+        return [f"w{rng.randrange(10**7)}" for _ in range(n)]
+
+    line = words(30)
+    texts = {i: words(20) + line + words(20) for i in range(40)}
+    expected = {}
+    for i in range(100, 140, 2):
+        passage = words(25) + line
+        for k in (i, i + 1):
+            texts[k] = words(10) + passage + words(10)
+            expected[k] = [(10, 65)]
+    passage = words(50)
+    texts |= {200: passage + words(5) + passage + words(5) + passage, 201: words(3) + passage}
+    expected |= {200: [(0, 50), (55, 105), (110, 160)], 201: [(3, 53)]}
+    df = spark.createDataFrame([(k, " ".join(w)) for k, w in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: [tuple(x) for x in r.passages] for r in repeats.find(df).collect()} == expected
+
+
 def test_no_rows(spark):
     assert repeats.find(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -3,7 +3,8 @@
 Only suffixes that begin at a minimiser are kept: the word run with the smallest hash
 among its neighbours. Two copies of a passage choose the same ones, wherever they stand.
 The suffixes are sorted by the words that follow, which puts copies side by side, and
-neighbours are compared and extended to the left and to the right.
+neighbours are compared and extended to the left and to the right. Copies that other
+texts separate in that order are found by equal windows of words around the suffixes.
 """
 
 from __future__ import annotations
@@ -81,6 +82,36 @@ def suffixes(docs: DataFrame, wanted: DataFrame, key: str, text: str, least: int
     return joined.mapInArrow(run, f"{key} {docs.schema[key].dataType.simpleString()}, at int, right binary, left binary")
 
 
+def windows(docs: DataFrame, wanted: DataFrame, key: str, text: str, least: int) -> DataFrame:
+    """Key, ``start`` and ``window`` (a hash) of each run of ``least`` words that covers a wanted position."""
+    places = wanted.groupBy(key).agg(F.collect_set("at").alias("places"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, text):
+                texts = texts_of(part, text)
+                hashes = runs(texts.hashes(), least)
+                rows, starts = [], []
+                for i, own in enumerate(part.column("places")):
+                    a, b = texts.first[i], texts.first[i + 1]
+                    near = own.values.to_numpy()[:, None] - np.arange(least - RUN + 1)
+                    at = np.unique(near[(near >= 0) & (near <= b - a - least)])
+                    rows.append(np.full(len(at), i))
+                    starts.append(at)
+                row, start = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (rows, starts))
+                columns = [part.column(key).take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(hashes[texts.first[row] + start].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, [key, "start", "window"])
+
+    joined = docs.join(places, key)
+    return joined.mapInArrow(run, f"{key} {docs.schema[key].dataType.simpleString()}, start int, window long")
+
+
+def equal_windows(rows: DataFrame, key: str, least: int) -> DataFrame:
+    """``start`` and ``end`` of the windows that several documents hold."""
+    held = rows.groupBy("window").agg(F.min(key).alias("x"), F.max(key).alias("y"), F.count("*").alias("n")).filter("x < y")
+    return join_back(rows, held.select("window", "n"), ["window"], "n").select(key, "start", (F.col("start") + least).alias("end"))
+
+
 def shared(a: bytes, b: bytes) -> int:
     """Words that two sides have in common from their beginning."""
     n = min(len(a), len(b)) // 4
@@ -144,12 +175,14 @@ def find(docs: DataFrame, least: int = LEAST_WORDS, key: str = "doc_id", text: s
     # A run in one document alone can't be part of a shared passage.
     held = found.groupBy("run").agg(F.min(key).alias("x"), F.max(key).alias("y"), F.count("*").alias("n")).filter("x < y")
     wanted = join_back(found, held.select("run", "n"), ["run"], "n")
-    rows = stored(suffixes(docs, stored(wanted.select(key, "at")), key, text, least))
+    wanted = stored(wanted.select(key, "at"))
+    rows = stored(suffixes(docs, wanted, key, text, least))
     order = ["right", "left", key, "at"]
     compared = stored(neighbours(rows.repartitionByRange(*order).sortWithinPartitions(*order), key, least))
     edges = compared.filter("at is not null").select(key, "at", "right", "left").distinct()
     across = neighbours(edges.coalesce(1).sortWithinPartitions(*order), key, least)
-    spans = compared.unionByName(across).filter("start is not null").select(key, "start", "end").distinct()
+    spans = compared.unionByName(across).filter("start is not null").select(key, "start", "end")
+    spans = spans.unionByName(equal_windows(stored(windows(docs, wanted, key, text, least)), key, least)).distinct()
     merged = F.expr("""
         aggregate(array_sort(collect_list(struct(start, end))), cast(array() as array<struct<start:int,end:int>>), (done, x) ->
             if(size(done) > 0 and x.start <= done[size(done) - 1].end,
