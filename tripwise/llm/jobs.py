@@ -4,10 +4,23 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripwise.llm import bpe, decontaminate, jaccard_join, language, ppm, quality, repeats, secrets, token_files
+from tripwise.llm import (
+    bpe,
+    clusters,
+    decontaminate,
+    jaccard_join,
+    language,
+    lines,
+    negatives,
+    ppm,
+    quality,
+    repeats,
+    secrets,
+    token_files,
+)
 from tripwise.sources.scratch import shared_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -93,3 +106,31 @@ def score_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that several documents hold."""
     return repeats.find(documents(spark, tables_dir))
+
+
+def drop_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drop lines that several documents hold; line counts and a digest of what stays."""
+    kept = lines.drop_repeated(documents(spark, tables_dir).select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+
+
+def cluster_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding's cluster, with the inertia of the cluster and of all, and a digest of the centroid."""
+    found = clusters.find(embeddings(spark, tables_dir).selectExpr("vec_id as id", "embedding as vector"))
+    digests = [(i, ",".join(map(str, c))) for i, c in enumerate(found.centroids)]
+    sums = found.assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy(F.lit(1))))
+    about = sums.join(spark.createDataFrame(digests, "cluster int, digits string"), "cluster")
+    # One row for each centroid.
+    return found.assigned.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", F.sha2("digits", 256).alias("centroid_sha256")
+    )
+
+
+def hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth embedding, by id."""
+    return negatives.mine(vectors.selectExpr("vec_id as id", "label", "embedding as vector"), "id % 100 = 0")
