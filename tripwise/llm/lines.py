@@ -35,15 +35,14 @@ def line_hashes(text: Column, min_chars: int) -> Column:
     Both together tell the lines of a large corpus apart, the first alone those of one document.
     """
 
-    def hashes(line: Column) -> Column:
-        key = line_key(line)
+    def hashes(key: Column) -> Column:
         long_enough = F.length(key) >= min_chars
         return F.struct(
             F.when(long_enough, F.xxhash64(key)).otherwise(0).alias("h"),
             F.when(long_enough, F.xxhash64(F.lit(1), key)).otherwise(0).alias("g"),
         )
 
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), hashes)
+    return F.transform(F.transform(F.split(F.coalesce(text, F.lit("")), "\n", -1), line_key), hashes)
 
 
 @F.pandas_udf(KEPT_TEXT)
