@@ -44,5 +44,16 @@ def test_statistics_and_verdicts(spark):
     assert not any(got[i].kept for i in (*range(400, 405), *range(406, 410)))
 
 
+def test_small_source_is_judged_by_its_language(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 10))) for _ in range(2000)]
+    rows = [(i, " ".join(rng.choices(vocabulary, k=rng.randrange(60, 600))), "en", "large") for i in range(300)]
+    # Made-up junk, alone in a source of its own, and a sound text in another one.
+    junk = [" ".join("".join(rng.choices("#$%&*|<>", k=12)) for _ in range(100)) for _ in range(3)]
+    rows += [(300 + i, text, "en", "junk") for i, text in enumerate(junk)] + [(303, rows[0][1], "en", "tiny")]
+    got = quality.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).filter("not kept")
+    assert {r.doc_id for r in got.collect()} == {300, 301, 302}
+
+
 def test_no_rows(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0

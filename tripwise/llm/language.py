@@ -9,8 +9,10 @@ A temperature, fitted on texts kept out of training, calibrates the scores.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,12 @@ L2 = 1e-4
 UNKNOWN = "und"
 
 
+@cache
+def alphabet() -> np.ndarray:
+    """Of each code point, whether it is a letter (2), a mark on one (1) or neither (0)."""
+    return np.array([{"L": 2, "M": 1}.get(unicodedata.category(chr(i))[0], 0) for i in range(0x110000)], dtype=np.uint8)
+
+
 class Grams:
     """Hashed character n-grams of some texts, in text order, without those of blanks alone."""
 
@@ -45,9 +53,9 @@ class Grams:
         self.bounds = leads[bounds]
         upper = ((inner >= 65) & (inner <= 90)) | ((inner >= 0xC0) & (inner <= 0xDE) & (inner != 0xD7))
         codes = np.where(upper, inner + 32, inner)
-        letter = ((codes >= 97) & (codes <= 122)) | ((codes >= 0xAA) & (codes != 0xD7) & (codes != 0xF7))
-        codes = np.where(letter, codes, 32).astype(np.uint32)
-        self.letters = np.diff(np.concatenate([[0], np.cumsum(letter)])[self.bounds])
+        kind = alphabet()[inner]
+        codes = np.where(kind > 0, codes, 32).astype(np.uint32)
+        self.letters = np.diff(np.concatenate([[0], np.cumsum(kind == 2)])[self.bounds])
         row = np.repeat(np.arange(len(bounds) - 1, dtype=np.int32), np.diff(self.bounds))
         found, rows = [], []
         for n in ORDERS:
@@ -113,11 +121,10 @@ def document_frequencies(docs: DataFrame, text: str) -> tuple[np.ndarray, int]:
     return frequency, int(rows["texts"].max()) if len(rows) else 0
 
 
-def sample(docs: DataFrame, key: str, text: str, label: str, size: int) -> tuple[list[np.ndarray], list[np.ndarray], list[str]]:
+def sample(docs: DataFrame, size: int) -> tuple[list[np.ndarray], list[np.ndarray], list[str]]:
     """Columns with their shares for about ``size`` texts of each language, chosen by hash of the key."""
-    counts = docs.groupBy(label).count()
-    share = F.expr(f"pmod(xxhash64(`{key}`), 1000000) < 1000000D * {size} / count")
-    chosen = docs.join(F.broadcast(counts), label).filter(share).select(F.col(label).alias("language"), F.col(text).alias("text"))
+    counts = docs.groupBy("language").agg(F.count("*").alias("texts"))
+    chosen = docs.join(F.broadcast(counts), "language").filter(f"pmod(xxhash64(key), 1000000) < 1000000D * {size} / texts").select("language", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +140,7 @@ def sample(docs: DataFrame, key: str, text: str, label: str, size: int) -> tuple
 
     rows = chosen.mapInArrow(run, "language string, columns array<int>, shares array<float>").toPandas()
     rows = rows.sort_values("language", kind="stable")
-    return list(rows["columns"]), list(rows["shares"]), list(rows["language"])
+    return [np.asarray(c, dtype=np.int64) for c in rows["columns"]], [np.asarray(s, dtype=float) for s in rows["shares"]], list(rows["language"])
 
 
 def train(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang", size: int = SAMPLE) -> Model:
@@ -142,9 +149,9 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str =
     A tenth of the sample sets the temperature. Without any labelled text the model
     knows no language.
     """
-    docs = docs.filter(F.col(label).isNotNull() & F.col(text).isNotNull())
-    frequency, texts = document_frequencies(docs, text)
-    columns, shares, labels = sample(docs, key, text, label, size)
+    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("language")).filter("language is not null and text is not null")
+    frequency, texts = document_frequencies(docs, "text")
+    columns, shares, labels = sample(docs, size)
     languages = sorted(set(labels))
     if not languages:
         return Model([], np.zeros((0, COLUMNS)), np.zeros(0), 1.0)

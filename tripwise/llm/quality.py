@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwise.llm.tables import stored
-from tripwise.operators.joins import broadcast_if_small
+from tripwise.operators.joins import DIMENSION_BROADCAST_ROWS
 
 # A word is a run of characters other than blanks, tabs and line ends.
 BLANK = r"[\x20\x09-\x0D]+"
@@ -32,7 +32,7 @@ CORE_SCALE = 1.6
 # Squared distance beyond which a text is an outlier: one in a million of a normal cloud of five dimensions.
 CUTOFF = 36.0
 
-# Groups with fewer texts than this are judged together with all texts of their language.
+# Groups with fewer texts than this are judged by the estimate of all texts of their language.
 LEAST_GROUP = 200
 
 # Transformed statistics, each with the standard deviation that it has at least, so that
@@ -103,14 +103,19 @@ def squared_distance(features: Sequence[str]) -> tuple[list[dict[str, str]], str
     return factor, " + ".join(f"z_{i} * z_{i}" for i in range(len(features)))
 
 
-def distances(rows: DataFrame, estimates: DataFrame, features: Sequence[str]) -> DataFrame:
+def joined_by_group(rows: DataFrame, groups: DataFrame, few: bool, how: str = "inner") -> DataFrame:
+    """Join with a stored table of groups, which is sent to all tasks if they are ``few``."""
+    return rows.join(F.broadcast(groups) if few else groups, "grp", how)
+
+
+def distances(rows: DataFrame, estimates: DataFrame, features: Sequence[str], few: bool) -> DataFrame:
     """Join each row with the estimate of its group and add ``d2``."""
     factor, total = squared_distance(features)
     for column in factor:
         estimates = estimates.withColumns({k: F.expr(v) for k, v in column.items()})
     n = range(len(features))
     estimates = estimates.select("grp", *[f"m_{i}" for i in n], *[f"l_{i}_{j}" for i in n for j in range(i + 1)])
-    joined = rows.join(broadcast_if_small(estimates), "grp")
+    joined = joined_by_group(rows, estimates, few)
     for i, name in enumerate(features):
         rest = " ".join(f"- l_{i}_{k} * z_{k}" for k in range(i))
         joined = joined.withColumn(f"z_{i}", F.expr(f"({name} - m_{i} {rest}) / l_{i}_{i}"))
@@ -128,7 +133,7 @@ def moments(rows: DataFrame, features: Sequence[str], floors: Sequence[float], s
     return rows.groupBy("grp").agg(*means, *covariances)
 
 
-def minimum_covariance(rows: DataFrame, features: Sequence[str], floors: Sequence[float]) -> DataFrame:
+def minimum_covariance(rows: DataFrame, features: Sequence[str], floors: Sequence[float], few: bool) -> DataFrame:
     """Mean and covariance of the tightest ``CORE_SHARE`` of each ``grp``, by concentration steps.
 
     They start from the medians and the spread around them, which outliers can't move
@@ -138,14 +143,14 @@ def minimum_covariance(rows: DataFrame, features: Sequence[str], floors: Sequenc
     n = range(len(features))
     middle = rows.groupBy("grp").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"m_{i}") for i, f in enumerate(features)])
     away = [F.percentile_approx(F.abs(F.col(f) - F.col(f"m_{i}")), 0.5, 1000).alias(f"s_{i}") for i, f in enumerate(features)]
-    spread = rows.join(broadcast_if_small(stored(middle)), "grp").groupBy("grp").agg(*[F.first(f"m_{i}").alias(f"m_{i}") for i in n], *away)
+    spread = joined_by_group(rows, stored(middle), few).groupBy("grp").agg(*[F.first(f"m_{i}").alias(f"m_{i}") for i in n], *away)
     # 1.4826 turns the median deviation of a normal variable into its standard deviation.
     start = {f"c_{i}_{j}": F.expr(f"pow(1.4826 * s_{i}, 2) + {floors[i] ** 2}") if i == j else F.lit(0.0) for j in n for i in range(j + 1)}
     estimates = stored(spread.withColumns(start).drop(*[f"s_{i}" for i in n]))
     for _ in range(STEPS):
-        near = distances(rows, estimates, features)
+        near = distances(rows, estimates, features, few)
         limits = near.groupBy("grp").agg(F.percentile_approx("d2", CORE_SHARE, 1000).alias("most"))
-        core = near.join(broadcast_if_small(stored(limits)), "grp").filter("d2 <= most")
+        core = joined_by_group(near, stored(limits), few).filter("d2 <= most")
         estimates = stored(moments(core, features, floors, CORE_SCALE))
     return estimates
 
@@ -155,17 +160,26 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", groups: Sequ
 
     ``base_failed`` holds for texts of fewer than 20 words or with over 30 % repeated
     ones. The others are kept unless their distance passes ``CUTOFF``; only they shape
-    the estimates. Null groups form a group of their own. Rows that agree in key and
+    the estimates. A group of fewer than ``LEAST_GROUP`` of them is judged by the estimate of
+    its whole language, the first of ``groups``. Null groups form a group of their own. Rows that agree in key and
     text agree in the result.
     """
     named = [F.coalesce(F.col(g).cast("string"), F.lit("")) for g in groups]
     stats = statistics(docs.select(F.col(key), F.col(text), named[0].alias("_wide"), F.to_json(F.array(*named)).alias("_narrow")), text)
     stats = stats.drop(text).withColumns({f: F.expr(e) for f, (e, _) in FEATURES.items()})
     stats = stored(stats.withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words")))
-    sizes = stats.filter("not base_failed").groupBy("_narrow").count().filter(F.col("count") >= LEAST_GROUP)
-    rows = stats.join(broadcast_if_small(stored(sizes)), "_narrow", "left").withColumn("grp", F.expr("if(count is null, _wide, _narrow)")).drop("count")
+    sizes = stats.filter("not base_failed").groupBy("_wide", "_narrow").agg(F.count("*").alias("_texts"))
+    few = sizes.limit(DIMENSION_BROADCAST_ROWS + 1).count() <= DIMENSION_BROADCAST_ROWS
+    own = F.col("_texts") >= LEAST_GROUP
+    # The language's estimate rests on all of its texts, and is made where a small group needs it.
+    small = sizes.filter(~own).select("_wide").distinct().withColumn("_any_small", F.lit(True))
+    sizes = stored(sizes.join(small, "_wide", "left").select(F.col("_narrow").alias("grp"), own.alias("_own"), "_any_small"))
+    rows = joined_by_group(stats.withColumnRenamed("_narrow", "grp"), sizes, few, "left")
     features, floors = list(FEATURES), [floor for _, floor in FEATURES.values()]
     sound = rows.filter("not base_failed")
-    judged = distances(sound, minimum_covariance(sound, features, floors), features).withColumn("kept", F.col("d2") <= CUTOFF)
+    counted_in = F.expr("filter(array(if(_own, grp, null), if(_any_small, _wide, null)), x -> x is not null)")
+    estimates = minimum_covariance(sound.select(F.explode(counted_in).alias("grp"), *features), features, floors, few)
+    placed = sound.withColumn("grp", F.expr("if(_own, grp, _wide)"))
+    judged = distances(placed, estimates, features, few).withColumn("kept", F.col("d2") <= CUTOFF)
     failed = rows.filter("base_failed").withColumns({"d2": F.lit(None).cast("double"), "kept": F.lit(False)})
-    return judged.unionByName(failed).withColumn("distance", F.sqrt("d2")).drop("grp", "_wide", "_narrow", "d2", *features)
+    return judged.unionByName(failed).withColumn("distance", F.sqrt("d2")).drop("grp", "_wide", "_own", "_any_small", "d2", *features)
