@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tripwise.llm import bpe, decontaminate, jaccard_join, quality, secrets
 from tripwise.llm.jobs import documents, tokenizer_file
+from tripwise.llm.tables import stored
 from tripwise.sources.scratch import shared_folder
 
 
 def drop_outliers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules reject go; rows without an id stay."""
-    rejected = quality.judge(docs).filter("not kept").select("doc_id").distinct()
+    rejected = stored(quality.judge(docs).filter("not kept").select("doc_id").distinct())
     return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -136,12 +136,11 @@ def key_metrics(trips: DataFrame, summary: DataFrame) -> DataFrame:
         pct_rounded("new", "typed").alias("new_trip_pct"),
         pct_rounded("repeated", "typed").alias("repeated_trip_pct"),
     )
-    one = F.lit(1).alias("__one")
-    return (
-        t.select("*", one)
-        .join(summary_totals(summary).select("*", one), "__one")
-        .drop("__one")
+    # One row each; an aggregate puts them side by side without a join of all pairs.
+    both = t.select(F.struct("*").alias("t")).unionByName(
+        summary_totals(summary).select(F.struct("*").alias("s")), allowMissingColumns=True
     )
+    return both.agg(F.max("t").alias("t"), F.max("s").alias("s")).select("t.*", "s.*")
 
 
 def summary_totals(summary: DataFrame) -> DataFrame:
