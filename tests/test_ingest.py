@@ -130,20 +130,20 @@ def test_streaming_upsert_survives_restart_and_redelivery(spark, scratch):
     ]
     _write_file(spark, first, TRIP_LANDING, feed)
     q = landing_stream.start_landing_upsert(
-        landing_stream.landing_stream(spark, feed), store, available_now=True
+        landing_stream.landing_stream(spark, feed), trips, store, available_now=True
     )
     q.awaitTermination()
     # The job stops; a new file and a second delivery of the first file arrive.
     _write_file(spark, second, TRIP_LANDING, feed)
     _write_file(spark, first, TRIP_LANDING, feed)
     q = landing_stream.start_landing_upsert(
-        landing_stream.landing_stream(spark, feed, max_files_per_trigger=1), store, available_now=True
+        landing_stream.landing_stream(spark, feed, max_files_per_trigger=1), trips, store, available_now=True
     )
     q.awaitTermination()
 
     everything = spark.createDataFrame(first + second + first, TRIP_LANDING)
     expected = sorted(spark_rows(ingest.ingest_trip_landing(trips, everything)), key=str)
-    got = sorted(spark_rows(landing_stream.current_trips(spark, trips, store)), key=str)
+    got = sorted(spark_rows(landing_stream.current_trips(spark, store)), key=str)
     assert got == expected
     fares = {r[0]: r[5] for r in got}
     assert fares["T1"] == 60.0 and fares["T9"] == 30.0
@@ -212,9 +212,9 @@ def test_table_jobs_write_their_tables_and_quarantines(spark, scratch):
     nulls = spark.read.parquet(f"{scratch}/dedupe/quarantine")
     assert nulls.count() == trips.filter("trip_id IS NULL").count() > 0
 
-    upserted = jobs.ingest_trip_landing(spark, d, f"{scratch}/ingest")
-    assert spark.read.parquet(f"{scratch}/ingest/trips").count() == upserted.count()
-    bad = spark.read.parquet(f"{scratch}/ingest/quarantine")
+    upserted = jobs.ingest_trip_landing(spark, d, f"{scratch}/ingest").count()
+    assert jobs.ingest_trip_landing(spark, d, f"{scratch}/ingest").count() == upserted
+    bad = landing_stream.quarantine(spark, f"{scratch}/ingest")
     assert bad.count() > 0 and bad.filter("reason IS NULL").count() == 0
 
     summary = jobs.passenger_summary(spark, d, f"{scratch}/summary")
@@ -224,13 +224,15 @@ def test_table_jobs_write_their_tables_and_quarantines(spark, scratch):
 
 
 def test_padded_numbers_are_valid_and_trailing_line_breaks_are_not(spark):
-    # Made-up lines: whole numbers with many leading zeros, and a distance before a line break.
+    # Made-up lines: whole numbers with many leading zeros, a distance before a line break and one of 11 digits.
     names = "trip_id trip_date city_id passenger_type distance_km fare_amount passenger_rating driver_rating passenger_id source_file".split()
     rows = [
-        ("A", "2024-01-05", "AB01", "new", "0000000000003.5", "10", "00000000000007", "8", "0" * 25 + "12", "f"),
+        ("A", "2024-01-05", "AB01", "new", "0000000003.5", "10", "00000000000007", "8", "0" * 25 + "12", "f"),
         ("B", "2024-01-05", "AB01", "new", "3.5\n", "10", "7", "8", "12", "f"),
+        ("C", "2024-01-05", "AB01", "new", "00000000003.5", "10", "7", "8", "12", "f"),
     ]
     lines = spark.createDataFrame(rows, names).selectExpr("*", "1L as line_number", "timestamp'2024-02-01' as received_at")
     got = {r["trip_id"]: r for r in check_landing(lines).collect()}
     assert (got["A"]["reason"], got["A"]["passenger_rating"], got["A"]["passenger_id"]) == (None, 7, 12)
     assert got["B"]["reason"] == "bad distance_km"
+    assert got["C"]["reason"] == "bad distance_km"

@@ -25,7 +25,6 @@ from tripwise.plans import (
     approx,
     calendar as calendar_plan,
     demand,
-    ingest,
     kpis,
     passengers,
     quality,
@@ -35,9 +34,10 @@ from tripwise.plans import (
     revenue,
     targets,
 )
-from tripwise.sources.landing import check_landing, quarantined_lines
 from tripwise.sources.scratch import shared_folder
-from tripwise.sources.tables import TripTables
+from tripwise.sources.tables import TripTables, table_path
+from tripwise.streaming import landing
+from tripwise.warehouse import history, refresh
 
 
 # Table sets shared by every job run inside ``one_snapshot``.
@@ -390,8 +390,9 @@ def passenger_summary(
 ) -> DataFrame:
     """Write the derived passenger summary, one folder per month, and return it.
 
-    With ``since_month`` only that month and later ones are rewritten: the
-    rerun after late trips, or the resume of a stopped run.
+    A run continues with the first month that ``out_dir`` lacks, whether an earlier run
+    stopped there or the month is new. After late trips for a month, name it as
+    ``since_month`` to write it and the later ones again.
     """
     summary = passengers.passenger_summary(_t(spark, tables_dir).trips)
     path = _out(spark, out_dir, "passenger_summary")
@@ -466,16 +467,36 @@ def formatted_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_trip_landing(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the invalid landing lines to ``quarantine`` and the upserted trips to ``trips``.
+    """Merge the landing files that arrived since the last run into the stored trips.
 
-    Returns the upserted trips table.
+    Returns the trips table after the merge. ``landing.quarantine`` reads the invalid
+    lines; a repeated run on the same ``out_dir`` takes only new files.
     """
-    t = _t(spark, tables_dir)
     out = _out(spark, out_dir, "ingest_trip_landing")
-    quarantined_lines(t.landing, check_landing(t.landing)).write.mode("overwrite").parquet(
-        f"{out}/quarantine"
-    )
-    return _written(spark, ingest.ingest_trip_landing(t.trips, t.landing), f"{out}/trips")
+    # A pattern, since a stream reads a folder or a pattern but not a single file.
+    lines = landing.landing_stream(spark, table_path(tables_dir, "trip_landing")[:-1] + "[t]")
+    landing.start_landing_upsert(lines, _t(spark, tables_dir).trips, out, available_now=True).awaitTermination()
+    return landing.current_trips(spark, out)
+
+
+def trip_change_history(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run: int = 1
+) -> DataFrame:
+    """Add all deliveries of the tables to the stored history of trip versions and return it."""
+    t = _t(spark, tables_dir)
+    out = _out(spark, out_dir, "trip_change_history")
+    history.add(out, history.deliveries(t.trips, t.landing), run)
+    return history.current(spark, out)
+
+
+def warehouse_refresh(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, run: int = 1
+) -> DataFrame:
+    """Merge the landing lines and rebuild the derived tables; one row per month and city."""
+    t = _t(spark, tables_dir)
+    out = _out(spark, out_dir, "warehouse_refresh")
+    refresh.refresh(t.trips, t.landing, out, run)
+    return refresh.read(spark, out, "city_months")
 
 
 # Data quality
@@ -537,7 +558,6 @@ TABLE_JOBS: dict[str, str] = {
     "repeat_trip_distribution": "",
     "city_month_scorecard": "",
     "dedupe_trips": "current",
-    "ingest_trip_landing": "trips",
 }
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {

@@ -134,14 +134,21 @@ def write_passenger_summary(
 ) -> None:
     """Write the summary as one Parquet folder per month.
 
-    Only the months present in ``summary`` (from ``since_month`` on, when given)
-    are replaced; the other month folders are left as they are. A month's new
-    and repeat counts depend on earlier months, so late trips for month m call
-    for a rerun from m onward: pass ``since_month=m``. A stopped run resumes by
-    rerunning from its first unwritten month the same way.
+    Without ``since_month``, months before the first one that ``out_dir`` lacks are left
+    as they are: a run that stopped is continued, and a month that is new is added. A
+    month's folder appears whole or not at all. A month's new and repeat counts depend on
+    earlier months, so late trips for month m call for a rerun from m onward: pass
+    ``since_month=m``.
     """
-    if since_month is not None:
-        summary = summary.filter(F.col("month") >= F.trunc(F.lit(since_month), "month"))
+    # Makes an empty table of a new folder and leaves any other alone.
+    summary.limit(0).write.mode("ignore").partitionBy("month").parquet(out_dir)
+    if since_month is None:
+        written = summary.sparkSession.read.schema(summary.schema).parquet(out_dir).select("month").distinct()
+        missing = summary.select("month").distinct().join(F.broadcast(written), "month", "left_anti")
+        since_month = missing.agg(F.min("month")).first()[0]
+        if since_month is None:
+            return
+    summary = summary.filter(F.col("month") >= F.trunc(F.lit(since_month), "month"))
     # One row per city and month: one task per month writes one file per folder.
     (
         summary.repartition("month")

@@ -1,22 +1,16 @@
 """Apply landing files to the trips table continuously as they arrive.
 
 The job reads a folder of landing files as a Structured Streaming source. Each
-micro-batch is validated; invalid lines go to ``<store>/quarantine`` and the
-valid ones, as trips rows with their delivery position, go to ``<store>/landed``.
-Each batch writes its own ``batch_id=N`` folder in overwrite mode, so a batch
-that is replayed after a failure rewrites the same files instead of adding
-copies, and the checkpoint makes a restart resume at the first batch not yet
-committed. Together they give each line exactly one effect.
-
-The current trips table is the merge of the base table with the landed rows
-(:func:`current_trips`): per trip id the latest delivery wins, by the same rule
-as the batch upsert, so the result does not depend on how lines were split
-into batches or in which order the batches ran. :func:`compact_trips` writes
-that merge as a new table version, after which the landed rows it folded in
-can be retired by the caller.
-
-Run with ``availableNow=True`` it is the incremental batch ingest: each run
-takes exactly the files that arrived since the previous run.
+micro-batch is validated; invalid lines go to ``<store>/quarantine`` and the valid
+ones are merged by trip id into the stored trips table in ``<store>/trips`` (see
+:mod:`tripwise.warehouse.trips`), which rewrites only the months they touch. The
+checkpoint makes a restart resume at the first batch not yet committed, and a batch
+that is replayed after a failure is not merged twice. The latest delivery of a trip
+wins whatever batch it came in, so the table doesn't depend on how lines were split
+into batches or in which order the batches ran.
+
+Run with ``available_now=True`` it is the incremental batch ingest: each run takes
+exactly the files that arrived since the previous run.
 """
 
 from __future__ import annotations
@@ -24,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripwise.plans.ingest import landed_lines, landing_winners, merge_landed
+from tripwise.plans.ingest import landed_lines
 from tripwise.sources.landing import check_landing, quarantined_lines
 from tripwise.sources.schemas import TRIP_LANDING
+from tripwise.warehouse import trips as stored_trips
 
 
 def landing_stream(
@@ -44,50 +39,42 @@ def landing_stream(
     return reader.load(landing_dir)
 
 
-def _landed_path(store_dir: str) -> str:
-    return f"{store_dir.rstrip('/')}/landed"
-
-
 def _quarantine_path(store_dir: str) -> str:
     return f"{store_dir.rstrip('/')}/quarantine"
 
 
-def _write_batch(store_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # The batch feeds two writes; it is kept for their duration so the
-        # source files are read once per batch.
-        batch = batch.persist()
-        try:
-            checked = check_landing(batch)
-            landed_lines(checked).write.mode("overwrite").parquet(
-                f"{_landed_path(store_dir)}/batch_id={batch_id}"
-            )
-            quarantined_lines(batch, checked).write.mode("overwrite").parquet(
-                f"{_quarantine_path(store_dir)}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+def _trips_path(store_dir: str) -> str:
+    return f"{store_dir.rstrip('/')}/trips"
+
 
-    return write
+def _apply_batch(loaded: DataFrame, store_dir: str):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        # Each batch has its own quarantine folder, which a replay writes again.
+        quarantined_lines(batch).write.mode("overwrite").parquet(f"{_quarantine_path(store_dir)}/batch_id={batch_id}")
+        stored_trips.merge(_trips_path(store_dir), loaded, landed_lines(check_landing(batch)), batch_id)
+
+    return apply
 
 
 def start_landing_upsert(
     lines: DataFrame,
+    loaded: DataFrame,
     store_dir: str,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Start applying the stream of landing ``lines`` to the store in ``store_dir``.
 
+    A new store starts with the ``loaded`` trips; a restart doesn't read them again.
     ``available_now`` processes what has arrived and stops; otherwise the query
     runs until stopped, triggering every ``processing_time`` (or as soon as the
     previous batch ends).
     """
-    spark = lines.sparkSession
-    # Empty batch folders make the store readable before the first file lands.
-    _write_batch(store_dir)(spark.createDataFrame([], TRIP_LANDING), -1)
+    apply = _apply_batch(loaded, store_dir)
+    # The loaded trips can be read before the first file lands; on a restart this does nothing.
+    apply(lines.sparkSession.createDataFrame([], TRIP_LANDING), -1)
     writer = (
-        lines.writeStream.foreachBatch(_write_batch(store_dir))
+        lines.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{store_dir.rstrip('/')}/checkpoint")
     )
     if available_now:
@@ -97,25 +84,12 @@ def start_landing_upsert(
     return writer.start()
 
 
-def landed_rows(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Every valid landed line so far, as trips rows with delivery position."""
-    return spark.read.parquet(_landed_path(store_dir)).drop("batch_id")
-
-
 def quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     """Invalid lines so far, each delivered line once, with the reason it failed."""
     rows = spark.read.parquet(_quarantine_path(store_dir)).drop("batch_id")
     return rows.dropDuplicates(["source_file", "line_number"])
 
 
-def current_trips(spark: SparkSession, base_trips: DataFrame, store_dir: str) -> DataFrame:
-    """The trips table: ``base_trips`` with every landed trip id upserted."""
-    return merge_landed(base_trips, landing_winners(landed_rows(spark, store_dir)))
-
-
-def compact_trips(
-    spark: SparkSession, base_trips: DataFrame, store_dir: str, out_path: str
-) -> DataFrame:
-    """Write the current trips table to ``out_path`` and return it read back."""
-    current_trips(spark, base_trips, store_dir).write.mode("overwrite").parquet(out_path)
-    return spark.read.schema(base_trips.schema).parquet(out_path)
+def current_trips(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The loaded trips with every trip id that has landed so far upserted."""
+    return stored_trips.current(spark, _trips_path(store_dir))
