@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "fact_trips",
     "trip_landing",
+    "driver_log",
     "dim_city",
     "monthly_target_trips",
     "monthly_target_new_passengers",

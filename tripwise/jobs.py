@@ -24,7 +24,10 @@ from tripwise.models import fares, forecast, propensity
 from tripwise.plans import (
     approx,
     calendar as calendar_plan,
+    cube,
     demand,
+    drivers,
+    ingest,
     kpis,
     passengers,
     quality,
@@ -354,6 +357,11 @@ def monthly_new_passenger_status_vs_targets(spark: SparkSession, tables_dir: str
     return targets.monthly_new_passenger_status_vs_targets(t.trips, t.new_passenger_targets)
 
 
+def month_to_date_target_pace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return targets.month_to_date_target_pace(t.trips, t.trip_targets)
+
+
 def target_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return targets.target_coverage_gaps(t.trips, t.trip_targets)
@@ -461,9 +469,50 @@ def formatted_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report_text.formatted_report_text(t.trips, t.city, t.passenger_summary)
 
 
+def target_report_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return report_text.target_report_text(
+        t.trips, t.city, t.trip_targets, t.new_passenger_targets, t.rating_targets, t.repeat_distribution
+    )
+
+
+# Drivers
+
+
+def driver_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.driver_shifts(_t(spark, tables_dir).driver_log)
+
+
+def peak_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.peak_trips_under_way(_t(spark, tables_dir).driver_log)
+
+
+def hourly_city_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drivers.hourly_city_demand(_t(spark, tables_dir).driver_log)
+
+
+def driver_month_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return drivers.driver_month_scorecard(t.driver_log, t.trips)
+
+
+def trip_log_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return drivers.trip_log_mismatches(t.trips, t.driver_log)
+
+
+def trip_totals_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cube.trip_totals_cube(_t(spark, tables_dir).trips)
+
+
 # Late trip files
 
 
+def landing_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return ingest.landing_file_reconciliation(t.trips, t.landing)
+
+
 def ingest_trip_landing(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -637,6 +686,15 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_trip_restatement": late_trip_restatement,
     "approx_distinct_passengers_city_month": approx_distinct_passengers_city_month,
     "approx_fare_quantiles_by_city": approx_fare_quantiles_by_city,
+    "month_to_date_target_pace": month_to_date_target_pace,
+    "target_report_text": target_report_text,
+    "driver_shifts": driver_shifts,
+    "peak_trips_under_way": peak_trips_under_way,
+    "hourly_city_demand": hourly_city_demand,
+    "driver_month_scorecard": driver_month_scorecard,
+    "trip_log_mismatches": trip_log_mismatches,
+    "trip_totals_cube": trip_totals_cube,
+    "landing_file_reconciliation": landing_file_reconciliation,
     "monthly_trip_forecast": monthly_trip_forecast,
     "fare_estimate_model": fare_estimate_model,
     "repeat_passenger_propensity": repeat_passenger_propensity,

@@ -14,12 +14,13 @@ separates with a space.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.functions.text import grouped_2, six_digits, trim_zeros, with_percent
-from tripwise.plans import kpis, retention, revenue
+from tripwise.functions.text import fixed_2, grouped_2, six_digits, trim_zeros, with_percent
+from tripwise.plans import kpis, retention, revenue, targets
 
 
 def _g_pct(x: Column) -> Column:
@@ -111,3 +112,77 @@ def formatted_report_text(trips: DataFrame, city: DataFrame, summary: DataFrame)
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def target_report_text(
+    trips: DataFrame,
+    city: DataFrame,
+    trip_targets: DataFrame,
+    new_passenger_targets: DataFrame,
+    rating_targets: DataFrame,
+    distribution: DataFrame,
+) -> DataFrame:
+    """Every percentage of the target and repeat-frequency reports as display text.
+
+    ``report``, ``city`` and ``item`` (a month, a trip-count bucket or nothing) name the
+    percentage. Attainments drop trailing zeros, the per-month ones and the rating status
+    at six significant digits; the buckets of the wide report show six digits of the
+    unrounded share, and those of the long one always two places.
+    """
+
+    def two_places(x: Column) -> Column:
+        # By way of the shortest decimal text of the double, so that halves round up.
+        return F.round(x.cast("decimal(38,16)"), 2)
+
+    def texts(report: str, df: DataFrame, fmt: Callable[[Column], Column], item: Column | None = None, value: str = "attainment_pct") -> DataFrame:
+        name = F.lit("") if item is None else item
+        return df.select(F.lit(report).alias("report"), F.col(df.columns[0]).alias("city"), name.alias("item"), with_percent(fmt(F.col(value))).alias("text"))
+
+    def rounded(x: Column) -> Column:
+        return six_digits(two_places(x))
+
+    month = F.date_format("month", "yyyy-MM")
+    wide = retention.repeat_frequency_pivot(distribution, city)
+    buckets = [F.struct(F.lit(b).alias("item"), F.col(f"trips_{i}_pct").alias("pct")) for i, b in enumerate(retention.BUCKETS, start=2)]
+    parts = [
+        texts("trip_target_attainment", targets.trip_target_attainment(trips, trip_targets), trim_zeros),
+        texts("new_passenger_target_attainment", targets.new_passenger_target_attainment(trips, new_passenger_targets), trim_zeros),
+        texts("rating_target_attainment", targets.rating_target_attainment(trips, rating_targets), trim_zeros),
+        texts("city_month_target_performance", targets.city_month_target_performance(trips, city, trip_targets), rounded, month),
+        texts("monthly_trip_target_status", targets.monthly_trip_target_status(trips, trip_targets), rounded, month),
+        texts("monthly_new_passenger_status", targets.monthly_new_passenger_status(trips, distribution), rounded, month),
+        texts("rating_target_status", targets.rating_target_status(trips, rating_targets), rounded),
+        texts("repeat_frequency_pivot", wide.select("city_name", F.inline(F.array(*buckets))), six_digits, F.col("item"), "pct"),
+        texts("repeat_frequency_share", retention.repeat_frequency_share(distribution, city), fixed_2, F.col("trip_count"), "city_share_pct"),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+# Formats of the statement below: at most two places, six digits of two places, six digits, two places.
+_TRIMMED = "regexp_replace(regexp_replace(CAST(round(CAST({} AS DECIMAL(38,12)), 2) AS DECIMAL(38,2))::VARCHAR, '0+$', ''), '\\.$', '')"
+_ROUNDED = "printf('%.6g', round(CAST({} AS DECIMAL(38,12)), 2)::DOUBLE)"
+_SIX = "printf('%.6g', {}::DOUBLE)"
+_FIXED = "CAST({} AS DECIMAL(38,2))::VARCHAR"
+
+
+def _texts_sql(report: str, sql: str, city: str, item: str, form: str, value: str = "attainment_pct") -> str:
+    return f"SELECT '{report}' AS report, {city} AS city, {item} AS item, coalesce({form.format(value)}, '') || '%' AS text FROM ({sql})"
+
+
+_MONTH = "strftime(month, '%Y-%m')"
+TARGET_REPORT_TEXT_SQL = "\nUNION ALL\n".join(
+    [
+        _texts_sql("trip_target_attainment", targets.TRIP_TARGET_ATTAINMENT_SQL, "city_id", "''", _TRIMMED),
+        _texts_sql("new_passenger_target_attainment", targets.NEW_PASSENGER_TARGET_ATTAINMENT_SQL, "city_id", "''", _TRIMMED),
+        _texts_sql("rating_target_attainment", targets.RATING_TARGET_ATTAINMENT_SQL, "city_id", "''", _TRIMMED),
+        _texts_sql("city_month_target_performance", targets.CITY_MONTH_TARGET_PERFORMANCE_SQL, "city_name", _MONTH, _ROUNDED),
+        _texts_sql("monthly_trip_target_status", targets.MONTHLY_TRIP_TARGET_STATUS_SQL, "city_id", _MONTH, _ROUNDED),
+        _texts_sql("monthly_new_passenger_status", targets.MONTHLY_NEW_PASSENGER_STATUS_SQL, "city_id", _MONTH, _ROUNDED),
+        _texts_sql("rating_target_status", targets.RATING_TARGET_STATUS_SQL, "city_id", "''", _ROUNDED),
+        *[
+            _texts_sql("repeat_frequency_pivot", retention.REPEAT_FREQUENCY_PIVOT_SQL, "city_name", f"'{b}'", _SIX, f"trips_{i}_pct")
+            for i, b in enumerate(retention.BUCKETS, start=2)
+        ],
+        _texts_sql("repeat_frequency_share", retention.REPEAT_FREQUENCY_SHARE_SQL, "city_name", "trip_count", _FIXED, "city_share_pct"),
+    ]
+)

@@ -52,6 +52,14 @@ TRIP_LANDING = _schema(
     ("received_at", TimestampType()),
 )
 
+DRIVER_LOG = _schema(
+    ("trip_id", StringType()),
+    ("driver_id", LongType()),
+    ("city_id", StringType()),
+    ("pickup_at", TimestampType()),
+    ("dropoff_at", TimestampType()),
+)
+
 DIM_CITY = _schema(("city_id", StringType()), ("city_name", StringType()))
 
 DIM_DATE = _schema(
@@ -97,6 +105,7 @@ DIM_REPEAT_TRIP_DISTRIBUTION = _schema(
 TABLE_SCHEMAS: dict[str, StructType] = {
     "fact_trips": FACT_TRIPS,
     "trip_landing": TRIP_LANDING,
+    "driver_log": DRIVER_LOG,
     "dim_city": DIM_CITY,
     "dim_date": DIM_DATE,
     "monthly_target_trips": MONTHLY_TARGET_TRIPS,

@@ -54,6 +54,10 @@ class TripTables:
     def landing(self) -> DataFrame:
         return self.read("trip_landing")
 
+    @cached_property
+    def driver_log(self) -> DataFrame:
+        return self.read("driver_log")
+
     @cached_property
     def city(self) -> DataFrame:
         return self.read("dim_city")
