@@ -143,7 +143,7 @@ def test_streaming_upsert_survives_restart_and_redelivery(spark, scratch):
 
     everything = spark.createDataFrame(first + second + first, TRIP_LANDING)
     expected = sorted(spark_rows(ingest.ingest_trip_landing(trips, everything)), key=str)
-    got = sorted(spark_rows(landing_stream.current_trips(spark, store)), key=str)
+    got = sorted(spark_rows(landing_stream.current_trips(spark, store, trips)), key=str)
     assert got == expected
     fares = {r[0]: r[5] for r in got}
     assert fares["T1"] == 60.0 and fares["T9"] == 30.0
@@ -202,6 +202,28 @@ def test_streaming_totals_match_brute_force_after_restart(spark, scratch):
     assert ("AB01", "2025-01-01", 1, 10.0) in got
 
 
+def test_totals_in_any_order_of_arrival(spark, scratch):
+    d, at = dt.date(2025, 2, 1), dt.datetime(2025, 2, 2)
+    h = dt.timedelta(hours=1)
+    # Made-up trips: unlike copies in one batch, an id that returns weeks later with a new date, and late files.
+    rows = [
+        _trip("A", d, "AB01", Decimal("10.00"), at + 2 * h),
+        _trip("A", d, "CD02", Decimal("20.00"), at + h),
+        _trip("B", d, "AB01", Decimal("5.00"), at + 3 * h),
+        _trip("B", dt.date(2025, 4, 1), "AB01", Decimal("6.00"), dt.datetime(2025, 4, 2)),
+        _trip("C", d, "EF03", None, at + 5 * h),
+        _trip("C", d, "AB01", Decimal("7.00"), at + 4 * h),
+        _trip("A", d, "AB01", Decimal("1.00"), at),
+    ]
+    for i, order in enumerate([[rows], [[r] for r in rows], [rows[3:], rows[:4], rows]]):
+        store = os.path.join(scratch, str(i))
+        for run, part in enumerate(order):
+            for _ in range(2):
+                totals.add_trips(f"{store}/totals", spark.createDataFrame(part, FACT_TRIPS), run)
+        got = sorted(spark_rows(totals.city_month_totals(spark, store)))
+        assert got == _expected_totals(rows)
+
+
 def test_table_jobs_write_their_tables_and_quarantines(spark, scratch):
     d = tables_dir("sf0.001")
     trips = read_table(spark, d, "fact_trips")

@@ -64,7 +64,7 @@ def test_merge_in_any_split(spark, scratch, deliveries):
             landed = ingest.landed_lines(check_landing(spark.createDataFrame(part, TRIP_LANDING)))
             stored_trips.merge(store, trips, landed, run)
             stored_trips.merge(store, trips, landed.limit(0), run)
-        assert rows(stored_trips.current(spark, store)) == expected
+        assert rows(stored_trips.current(spark, store, trips)) == expected
 
 
 def test_history_in_any_split(spark, scratch, deliveries):

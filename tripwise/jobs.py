@@ -524,8 +524,9 @@ def ingest_trip_landing(
     out = _out(spark, out_dir, "ingest_trip_landing")
     # A pattern, since a stream reads a folder or a pattern but not a single file.
     lines = landing.landing_stream(spark, table_path(tables_dir, "trip_landing")[:-1] + "[t]")
-    landing.start_landing_upsert(lines, _t(spark, tables_dir).trips, out, available_now=True).awaitTermination()
-    return landing.current_trips(spark, out)
+    trips = _t(spark, tables_dir).trips
+    landing.start_landing_upsert(lines, trips, out, available_now=True).awaitTermination()
+    return landing.current_trips(spark, out, trips)
 
 
 def trip_change_history(

@@ -70,11 +70,8 @@ def start_landing_upsert(
     runs until stopped, triggering every ``processing_time`` (or as soon as the
     previous batch ends).
     """
-    apply = _apply_batch(loaded, store_dir)
-    # The loaded trips can be read before the first file lands; on a restart this does nothing.
-    apply(lines.sparkSession.createDataFrame([], TRIP_LANDING), -1)
     writer = (
-        lines.writeStream.foreachBatch(apply)
+        lines.writeStream.foreachBatch(_apply_batch(loaded, store_dir))
         .option("checkpointLocation", f"{store_dir.rstrip('/')}/checkpoint")
     )
     if available_now:
@@ -90,6 +87,6 @@ def quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return rows.dropDuplicates(["source_file", "line_number"])
 
 
-def current_trips(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The loaded trips with every trip id that has landed so far upserted."""
-    return stored_trips.current(spark, _trips_path(store_dir))
+def current_trips(spark: SparkSession, store_dir: str, loaded: DataFrame) -> DataFrame:
+    """The ``loaded`` trips with every trip id that has landed so far upserted."""
+    return stored_trips.current(spark, _trips_path(store_dir), loaded)

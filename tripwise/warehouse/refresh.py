@@ -70,7 +70,7 @@ def refresh(loaded: DataFrame, lines: DataFrame, store_dir: str, run: int) -> No
 
     step(f"quarantine {run}", lambda: quarantined_lines(lines))
     stored_trips.merge(f"{store_dir}/merged", loaded, landed_lines(check_landing(lines)), run)
-    step("trips", lambda: labelled_trips(stored_trips.current(spark, f"{store_dir}/merged")))
+    step("trips", lambda: labelled_trips(stored_trips.current(spark, f"{store_dir}/merged", loaded)))
     step("calendar", lambda: calendar(table("trips")))
     step("passenger_summary", lambda: passengers.passenger_summary(table("trips")))
     step("repeat_trip_distribution", lambda: passengers.repeat_trip_distribution(table("trips")))

@@ -70,7 +70,7 @@ def merge(store_dir: str, loaded: DataFrame, landed: DataFrame, run: int) -> Non
     ledger.commit(run, dict.fromkeys(touched) | {r["month"]: f"{folder}/month={r['month']}" for r in written})
 
 
-def current(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The stored trips as of the last recorded run."""
-    _, months = Ledger(spark, store_dir).read()
-    return _read(spark, list(months.values())).select(*FACT_TRIPS.names)
+def current(spark: SparkSession, store_dir: str, loaded: DataFrame) -> DataFrame:
+    """The stored trips as of the last recorded run; the ``loaded`` ones before the first."""
+    last, months = Ledger(spark, store_dir).read()
+    return (loaded if last is None else _read(spark, list(months.values()))).select(*FACT_TRIPS.names)
