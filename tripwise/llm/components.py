@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.tables import stored
+from tripwise.llm.tables import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def components(links: DataFrame) -> DataFrame:
     while before[0]:
         both = edges.selectExpr("a as u", "b as v").unionByName(edges.selectExpr("b as u", "a as v"))
         large = star(both, keep_larger=True)
-        edges = stored(star(large.selectExpr("a as u", "b as v"), keep_larger=False))
+        old, edges = edges, stored(star(large.selectExpr("a as u", "b as v"), keep_larger=False))
+        discard(old)
         after = trace(edges)
         if after == before:
             break

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripwise.llm.components import components
-from tripwise.llm.tables import stored
+from tripwise.llm.tables import discard, stored
 from tripwise.llm.words import mix, shingles, slices, texts_of, with_columns
 from tripwise.operators.joins import join_back
 
@@ -90,7 +90,7 @@ def classes(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
             sizes, ids, sketches, short = [], [], [], []
             for grams in document_sets(batch, text, n):
                 sizes.append(len(grams))
-                ids.append(int(mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else None)
+                ids.append(set_id(grams))
                 bits = np.bincount((grams >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
                 sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 merged = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
@@ -114,33 +114,47 @@ def classes(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
     return with_columns(docs, fields, start, text).drop(text)
 
 
+def set_id(grams: np.ndarray) -> int | None:
+    """A hash of a whole set; none for the empty set."""
+    return int(mix(grams).sum(dtype=np.uint64).view(np.int64)) if len(grams) else None
+
+
 def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
-    """The pairs of classes ``a``, ``b`` that link, by probing one set for the grams of the other."""
-    pairs = stored(pairs)
-    wanted = pairs.selectExpr("explode(array(a, b)) as set_id").distinct().join(reps.select("set_id", "rep"), "set_id")
+    """The pairs of classes ``a``, ``b`` that link, by probing one set for the grams of the other.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text):
-                grams = list(document_sets(part, text, n))
-                ids = [int(mix(x).sum(dtype=np.uint64).view(np.int64)) if len(x) else None for x in grams]
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array([x.tobytes() for x in grams], pa.binary())], ["set_id", "grams"])
+    Texts are sent instead of their sets, which are several times larger.
+    """
+    sides = [reps.selectExpr(f"set_id as {x}", f"rep as rep_{x}") for x in "ab"]
+    pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b"))
 
-    texts = docs.select(F.col(key).alias("rep"), text).join(wanted.select("rep").distinct(), "rep", "left_semi")
-    held = stored(texts.select(text).mapInArrow(sets, "set_id long, grams binary").dropDuplicates(["set_id"]))
+    def texts(side: str) -> DataFrame:
+        wanted = pairs.select(f"rep_{side}").distinct()
+        return docs.select(F.col(key).alias(f"rep_{side}"), F.col(text).alias(f"text_{side}")).join(wanted, f"rep_{side}", "left_semi")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                x, y = sorted((x, y), key=len)
-                both = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
-                linked.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    both = pairs.join(held.selectExpr("set_id as a", "grams as x"), "a").join(held.selectExpr("set_id as b", "grams as y"), "b")
-    return stored(both.select("a", "b", "x", "y").mapInArrow(probe, "a long, b long"))
+            for part in slices(batch, "text_b"):
+                a, b = part["a"].to_numpy(), part["b"].to_numpy()
+                # Rows come sorted by the first text, whose set is made once.
+                new = np.concatenate([[True], a[1:] != a[:-1]]) if len(a) else np.zeros(0, dtype=bool)
+                firsts = slices(part.take(pa.array(np.flatnonzero(new))), "text_a")
+                sets = [grams for few in firsts for grams in document_sets(few, "text_a", n)]
+                linked = []
+                for i, (y, first) in enumerate(zip(document_sets(part, "text_b", n), np.cumsum(new) - 1, strict=True)):
+                    x = sets[first]
+                    # Rows with equal keys may hold other texts than those of the classes.
+                    if set_id(x) != a[i] or set_id(y) != b[i]:
+                        linked.append(False)
+                        continue
+                    few, many = sorted((x, y), key=len)
+                    both = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
+                    linked.append(100 * both >= percent * (len(x) + len(y) - both))
+                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    both = pairs.join(texts("b"), "rep_b").join(texts("a"), "rep_a")
+    result = stored(both.select("a", "b", "text_a", "text_b").mapInArrow(probe, "a long, b long"))
+    discard(pairs)
+    return result
 
 
 def near(pairs: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
@@ -200,6 +214,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
     roots = components(links)
     rest = merged.filter("members > 2").drop("hub").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     rest = stored(rest.withColumn("root", F.coalesce("root", "set_id")))
+    discard(merged)
     # Lists of the same members, told by their number and a hash, are compared once.
     mixed = (
         rest.groupBy("gram")
@@ -219,6 +234,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
     )
     pairs = dealt.groupBy("gram", "low", "high").applyInArrow(lambda g: possible(g, percent), "a long, b long").distinct()
     more = verified(pairs, docs, reps, key, text, n, percent)
+    discard(rest, unique)
 
     roots = components(links.unionByName(more)).withColumnRenamed("node", "set_id")
     named = reps.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))

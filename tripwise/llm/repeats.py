@@ -3,8 +3,10 @@
 Only suffixes that begin at a minimiser are kept: the word run with the smallest hash
 among its neighbours. Two copies of a passage choose the same ones, wherever they stand.
 The suffixes are sorted by the words that follow, which puts copies side by side, and
-neighbours are compared and extended to the left and to the right. Copies that other
-texts separate in that order are found by equal windows of words around the suffixes.
+neighbours are compared and extended to the left and to the right. A copy that other
+texts separate from its like in that order is found by a window of words around the
+suffix that is equal to one elsewhere; windows inside passages already found count as
+held by others, but need no search of their own.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwise.llm.tables import stored
+from tripwise.llm.tables import discard, stored
 from tripwise.llm.words import runs, slices, texts_of
 from tripwise.operators.joins import join_back
 
@@ -82,8 +84,12 @@ def suffixes(docs: DataFrame, wanted: DataFrame, key: str, text: str, least: int
     return joined.mapInArrow(run, f"{key} {docs.schema[key].dataType.simpleString()}, at int, right binary, left binary")
 
 
-def windows(docs: DataFrame, wanted: DataFrame, key: str, text: str, least: int) -> DataFrame:
-    """Key, ``start`` and ``window`` (a hash) of each run of ``least`` words that covers a wanted position."""
+def windows(docs: DataFrame, wanted: DataFrame, passages: DataFrame, key: str, text: str, least: int) -> DataFrame:
+    """``window`` (a hash) of each run of ``least`` words that covers a wanted position.
+
+    Those outside the document's ``passages`` come with its key and their ``start``. Those
+    inside are held by other documents too, and come without, each once for many texts.
+    """
     places = wanted.groupBy(key).agg(F.collect_set("at").alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,25 +97,44 @@ def windows(docs: DataFrame, wanted: DataFrame, key: str, text: str, least: int)
             for part in slices(batch, text):
                 texts = texts_of(part, text)
                 hashes = runs(texts.hashes(), least)
-                rows, starts = [], []
-                for i, own in enumerate(part.column("places")):
+                rows, starts, held = [], [], []
+                for i, (own, known) in enumerate(zip(part.column("places"), part.column("passages").to_pylist(), strict=True)):
                     a, b = texts.first[i], texts.first[i + 1]
                     near = own.values.to_numpy()[:, None] - np.arange(least - RUN + 1)
                     at = np.unique(near[(near >= 0) & (near <= b - a - least)])
-                    rows.append(np.full(len(at), i))
-                    starts.append(at)
+                    inside = np.zeros(len(at), dtype=bool)
+                    for passage in known or []:
+                        inside |= (at >= passage["start"]) & (at + least <= passage["end"])
+                    held.append(hashes[a + at[inside]])
+                    rows.append(np.full(int((~inside).sum()), i))
+                    starts.append(at[~inside])
                 row, start = (np.concatenate([*x, np.zeros(0, np.int64)]).astype(np.int64) for x in (rows, starts))
                 columns = [part.column(key).take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(hashes[texts.first[row] + start].view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, [key, "start", "window"])
+                once = np.unique(np.concatenate([*held, np.zeros(0, np.uint64)]))
+                nothing = [pa.nulls(len(once), columns[0].type), pa.nulls(len(once), pa.int32())]
+                yield pa.RecordBatch.from_arrays([*nothing, pa.array(once.view(np.int64))], [key, "start", "window"])
 
-    joined = docs.join(places, key)
+    joined = docs.join(places, key).join(passages, key, "left")
     return joined.mapInArrow(run, f"{key} {docs.schema[key].dataType.simpleString()}, start int, window long")
 
 
 def equal_windows(rows: DataFrame, key: str, least: int) -> DataFrame:
-    """``start`` and ``end`` of the windows that several documents hold."""
-    held = rows.groupBy("window").agg(F.min(key).alias("x"), F.max(key).alias("y"), F.count("*").alias("n")).filter("x < y")
-    return join_back(rows, held.select("window", "n"), ["window"], "n").select(key, "start", (F.col("start") + least).alias("end"))
+    """``start`` and ``end`` of the windows outside known passages that other documents hold."""
+    held = rows.groupBy("window").agg(F.min(key).alias("x"), F.max(key).alias("y"), F.count(key).alias("n"), F.count("*").alias("all"))
+    held = held.filter("n > 0 and (x < y or all > n)")
+    return join_back(rows.filter("start is not null"), held.select("window", "n"), ["window"], "n").select(key, "start", (F.col("start") + least).alias("end"))
+
+
+def merged_spans(spans: DataFrame, key: str) -> DataFrame:
+    """The ``passages`` of each document: its spans in order, merged where they overlap."""
+    merged = F.expr("""
+        aggregate(array_sort(collect_set(struct(start, end))), cast(array() as array<struct<start:int,end:int>>), (done, x) ->
+            if(size(done) > 0 and x.start <= done[size(done) - 1].end,
+               concat(slice(done, 1, size(done) - 1),
+                      array(named_struct('start', done[size(done) - 1].start, 'end', greatest(done[size(done) - 1].end, x.end)))),
+               concat(done, array(x))))""")
+    return spans.groupBy(key).agg(merged.alias("passages"))
 
 
 def shared(a: bytes, b: bytes) -> int:
@@ -179,15 +204,14 @@ def find(docs: DataFrame, least: int = LEAST_WORDS, key: str = "doc_id", text: s
     rows = stored(suffixes(docs, wanted, key, text, least))
     order = ["right", "left", key, "at"]
     compared = stored(neighbours(rows.repartitionByRange(*order).sortWithinPartitions(*order), key, least))
+    discard(found, rows)
     edges = compared.filter("at is not null").select(key, "at", "right", "left").distinct()
     across = neighbours(edges.coalesce(1).sortWithinPartitions(*order), key, least)
     spans = compared.unionByName(across).filter("start is not null").select(key, "start", "end")
-    spans = spans.unionByName(equal_windows(stored(windows(docs, wanted, key, text, least)), key, least)).distinct()
-    merged = F.expr("""
-        aggregate(array_sort(collect_list(struct(start, end))), cast(array() as array<struct<start:int,end:int>>), (done, x) ->
-            if(size(done) > 0 and x.start <= done[size(done) - 1].end,
-               concat(slice(done, 1, size(done) - 1),
-                      array(named_struct('start', done[size(done) - 1].start, 'end', greatest(done[size(done) - 1].end, x.end)))),
-               concat(done, array(x))))""")
-    found = spans.groupBy(key).agg(merged.alias("passages"))
-    return found.withColumn("n_words", F.expr("aggregate(passages, 0L, (n, x) -> n + x.end - x.start)"))
+    passages = stored(merged_spans(spans, key))
+    discard(compared)
+    around = stored(windows(docs, wanted, passages, key, text, least))
+    spans = passages.select(key, F.inline("passages")).unionByName(equal_windows(around, key, least))
+    result = stored(merged_spans(spans, key).withColumn("n_words", F.expr("aggregate(passages, 0L, (n, x) -> n + x.end - x.start)")))
+    discard(wanted, passages, around)
+    return result

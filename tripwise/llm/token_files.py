@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tripwise.llm import bpe
+from tripwise.llm.tables import discard, stored
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 128 << 10
@@ -56,9 +57,10 @@ def write(df: DataFrame, tokenizer_path: str, path: str, end_id: int, key: str =
     A null or empty text has the end id alone. Rows with equal keys stay together, in
     any order. Other columns of ``df`` are not written.
     """
-    encoded = bpe.encode(sort_by_key(df.select(key, text), key), tokenizer_path, text)
+    # Encoded once, before the ranges are drawn, so that only ids are dealt out and sorted.
+    encoded = stored(bpe.encode(df.select(key, text), tokenizer_path, text).select(key, "token_ids"))
     (
-        with_end_and_offset(encoded, end_id, key)
+        with_end_and_offset(sort_by_key(encoded, key), end_id, key)
         .write.option("parquet.block.size", ROW_GROUP_BYTES)
         .option("parquet.page.size", PAGE_BYTES)
         .option("parquet.writer.version", "v2")
@@ -68,6 +70,7 @@ def write(df: DataFrame, tokenizer_path: str, path: str, end_id: int, key: str =
         .option("parquet.enable.dictionary#n_tokens", "false")
         .parquet(path)
     )
+    discard(encoded)
 
 
 def read(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:

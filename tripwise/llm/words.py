@@ -1,7 +1,7 @@
 """Words, word hashes and shingles of whole Arrow batches of texts, by array operations.
 
 A word is a run of bytes other than blank, tab, line feed, vertical tab, form feed
-and carriage return. Texts are handled in slices of a few megabytes, so memory does
+and carriage return. Texts are handled in slices of a megabyte, so memory does
 not depend on how many texts an Arrow batch holds; a longer text is a slice of its own.
 """
 
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[32, 9, 10, 11, 12, 13]] = True
