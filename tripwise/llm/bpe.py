@@ -182,19 +182,32 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
-def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def id_type(tokenizer_path: str) -> np.dtype:
+    """The smallest little-endian type that holds every id: two bytes up to 65,536 ids."""
+    return np.dtype("<u2" if max(load(tokenizer_path).get_vocab(with_added_tokens=True).values()) < 1 << 16 else "<u4")
+
+
+def encode(df: DataFrame, tokenizer_path: str, text: str = "text", ids: str = "token_ids", packed: bool = False) -> DataFrame:
     """Add the token ids of each whole text as an array column.
 
-    Null and empty texts get an empty array. An existing column named ``ids`` is
+    ``packed`` ids are the bytes of one value of ``id_type`` after another instead, which
+    take half the room where they are shuffled. Null and empty texts get no ids. An existing column named ``ids`` is
     replaced. The tokenizer file must be readable by every executor.
     """
     shared = df.sparkSession.sparkContext.broadcast(shared_words(df, tokenizer_path, text))
+    number = id_type(tokenizer_path)
+
+    def bytes_column(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        bounds = np.concatenate([[0], np.cumsum(lengths) * number.itemsize]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(bounds), pa.py_buffer(values.astype(number))])
 
     def start() -> Callable[[pa.RecordBatch], list[pa.Array]]:
         encoder = TextEncoder(tokenizer_path, shared.value)
-        return lambda batch: [list_column(*encoder(batch, text))]
+        column = bytes_column if packed else list_column
+        return lambda batch: [column(*encoder(batch, text))]
 
-    return with_columns(df, [T.StructField(ids, T.ArrayType(T.IntegerType(), False))], start, text)
+    kind = T.BinaryType() if packed else T.ArrayType(T.IntegerType(), False)
+    return with_columns(df, [T.StructField(ids, kind)], start, text)
 
 
 def decode(df: DataFrame, tokenizer_path: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

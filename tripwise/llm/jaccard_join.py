@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from tripwise.llm.components import components
 from tripwise.llm.tables import discard, stored
 from tripwise.llm.words import mix, shingles, slices, texts_of, with_columns
-from tripwise.operators.joins import join_back
+from tripwise.operators.joins import broadcast_if_small, join_back
 
 # Grams in more than one of this many documents are ordered by their frequency, so that
 # few short lists are theirs. Their table has at most this many times the mean set size.
@@ -33,6 +33,10 @@ FREQUENT = 2000
 
 SKETCH_BITS = 1024
 
+# Keys of documents to compare that are sent to all tasks, so that no other text is shuffled.
+# More keys are joined by a shuffle.
+KEYS = 1_000_000
+
 # Members of a list compared in one task; longer lists are cut into pairs of blocks.
 BLOCK = 1000
 
@@ -128,7 +132,7 @@ def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, key: str, text:
     pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b"))
 
     def texts(side: str) -> DataFrame:
-        wanted = pairs.select(f"rep_{side}").distinct()
+        wanted = broadcast_if_small(pairs.select(f"rep_{side}").distinct(), KEYS)
         return docs.select(F.col(key).alias(f"rep_{side}"), F.col(text).alias(f"text_{side}")).join(wanted, f"rep_{side}", "left_semi")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

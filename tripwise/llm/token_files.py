@@ -30,8 +30,8 @@ def sort_by_key(df: DataFrame, key: str = "doc_id") -> DataFrame:
     return df.repartitionByRange(F.col(key)).sortWithinPartitions(key)
 
 
-def with_end_and_offset(df: DataFrame, end_id: int, key: str = "doc_id") -> DataFrame:
-    """The columns of the files; each document's ids are followed by ``end_id``."""
+def with_end_and_offset(df: DataFrame, number: np.dtype, end_id: int, key: str = "doc_id") -> DataFrame:
+    """The columns of the files, from packed ids; each document's are followed by ``end_id``."""
 
     def run(batches):
         before = 0
@@ -39,9 +39,10 @@ def with_end_and_offset(df: DataFrame, end_id: int, key: str = "doc_id") -> Data
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 ids = part.column("token_ids")
-                sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                sizes = pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64) // number.itemsize
                 ends = np.cumsum(sizes + 1)
-                flat = np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), end_id).astype(np.int32)
+                values = np.frombuffer(b"".join(ids.to_pylist()), dtype=number).astype(np.int32)
+                flat = np.insert(values, np.cumsum(sizes), end_id)
                 lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(flat))
                 columns = [part.column(key), pa.array(before + ends - sizes - 1), pa.array(sizes + 1), lists]
                 yield pa.RecordBatch.from_arrays(columns, [key, "offset", "n_tokens", "token_ids"])
@@ -58,9 +59,9 @@ def write(df: DataFrame, tokenizer_path: str, path: str, end_id: int, key: str =
     any order. Other columns of ``df`` are not written.
     """
     # Encoded once, before the ranges are drawn, so that only ids are dealt out and sorted.
-    encoded = stored(bpe.encode(df.select(key, text), tokenizer_path, text).select(key, "token_ids"))
+    encoded = stored(bpe.encode(df.select(key, text), tokenizer_path, text, packed=True).select(key, "token_ids"))
     (
-        with_end_and_offset(sort_by_key(encoded, key), end_id, key)
+        with_end_and_offset(sort_by_key(encoded, key), bpe.id_type(tokenizer_path), end_id, key)
         .write.option("parquet.block.size", ROW_GROUP_BYTES)
         .option("parquet.page.size", PAGE_BYTES)
         .option("parquet.writer.version", "v2")
