@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -191,6 +191,28 @@ def possible(group: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
+def across_groups(pairs: DataFrame, links: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``links`` and those among ``pairs`` that join further groups.
+
+    One pair is verified first for each two groups, then eight, and so on. Pairs whose
+    groups have been joined meanwhile need no look, so few texts are compared.
+    """
+    most = 1
+    while True:
+        roots = components(links)
+        for side in "ab":
+            named = roots.selectExpr(f"node as {side}", f"root as root_{side}")
+            pairs = pairs.drop(f"root_{side}").join(named, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+        groups = [F.least("root_a", "root_b"), F.greatest("root_a", "root_b")]
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy("a", "b"))
+        pairs = stored(pairs.filter("root_a <> root_b").withColumn("place", place))
+        if pairs.isEmpty():
+            return links
+        links = stored(links.unionByName(verify(pairs.filter(F.col("place") <= most).select("a", "b"))))
+        pairs = pairs.filter(F.col("place") > most).drop("place")
+        most *= 8
+
+
 def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -237,10 +259,11 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
         .select("gram", "set_id", "root", "n_shingles", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
     pairs = dealt.groupBy("gram", "low", "high").applyInArrow(lambda g: possible(g, percent), "a long, b long").distinct()
-    more = verified(pairs, docs, reps, key, text, n, percent)
+    pairs = stored(pairs)
     discard(rest, unique)
+    links = across_groups(pairs, links, lambda some: verified(some, docs, reps, key, text, n, percent))
 
-    roots = components(links.unionByName(more)).withColumnRenamed("node", "set_id")
+    roots = components(links).withColumnRenamed("node", "set_id")
     named = reps.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = named.groupBy("root").agg(F.min("rep").alias("component_id"))
     named = named.join(least, "root").select("set_id", "component_id")
