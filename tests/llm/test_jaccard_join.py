@@ -60,6 +60,17 @@ def test_families_of_short_texts(spark):
     assert got == {key: least for key, _, least in plain_groups(list(enumerate(texts)), 4, 85)}
 
 
+def test_long_texts_of_different_widths(spark):
+    """Sketches of 1,000 to 1,050 shingles are 1,024 or 2,048 bits wide and still compare."""
+    rng = random.Random(5)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(1050)]
+    texts = [" ".join(words[: 1000 + 5 * i]) for i in range(10)] + [" ".join(words[200:]), " ".join(words[:700])]
+    texts += [" ".join([f"w{rng.randrange(10**6)}" for _ in range(3000)] + words[:60]) for _ in range(10)]
+    rows = [(3 * i + 1, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_join.groups(df, 4, 85).collect())) == plain_groups(rows, 4, 85)
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}

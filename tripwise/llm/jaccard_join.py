@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,12 +32,17 @@ from tripwise.operators.joins import broadcast_if_small, join_back
 # few short lists are theirs. Their table has at most this many times the mean set size.
 FREQUENT = 2000
 
+# Bits of a sketch at least; a larger set has a bit for each gram, rounded up to a power of
+# two, as full sketches of different long texts would look alike.
 SKETCH_BITS = 1024
 
 # Keys of documents to compare that are sent to all tasks, so that no other text is shuffled.
 # More keys are joined by a shuffle.
 KEYS = 1_000_000
 
+# Shingles of the texts compared in one cell, on average or on either side.
+CELL = 1_000_000
+
 # Members of a list compared in one task; longer lists are cut into pairs of blocks.
 BLOCK = 1000
 
@@ -82,8 +88,8 @@ def frequent_grams(docs: DataFrame, text: str, n: int) -> tuple[np.ndarray, np.n
 def classes(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
     """Add ``n_shingles``, ``set_id`` (a hash of the whole set), ``sketch`` and ``short``.
 
-    ``sketch`` holds the parity of the set's size in each of ``SKETCH_BITS`` buckets;
-    ``short`` are the grams whose lists are merged.
+    ``sketch`` holds the parity of the set's size in each of its buckets, whose number is a
+    power of two, so that a sketch folds down to the width of a shorter one; ``short`` are the grams whose lists are merged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent_grams(docs, text, n))
 
@@ -95,7 +101,8 @@ def classes(docs: DataFrame, text: str, n: int, percent: int) -> DataFrame:
             for grams in document_sets(batch, text, n):
                 sizes.append(len(grams))
                 ids.append(set_id(grams))
-                bits = np.bincount((grams >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
+                width = max(SKETCH_BITS, 1 << len(grams).bit_length())
+                bits = np.bincount((grams >> np.uint64(20)).astype(np.int64) % width, minlength=width) & 1
                 sketches.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
                 merged = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
                 at = np.minimum(np.searchsorted(frequent, grams), max(0, len(frequent) - 1))
@@ -126,45 +133,56 @@ def set_id(grams: np.ndarray) -> int | None:
 def verified(pairs: DataFrame, docs: DataFrame, reps: DataFrame, key: str, text: str, n: int, percent: int) -> DataFrame:
     """The pairs of classes ``a``, ``b`` that link, by probing one set for the grams of the other.
 
-    Texts are sent instead of their sets, which are several times larger.
+    Pairs of one ``family`` are compared together. Small families share a cell; a large
+    one is cut into blocks, with a cell for each two of them that hold a pair. So a text
+    is sent once for each of its cells, however many pairs it is in. Texts are sent
+    instead of their sets, which are several times larger.
     """
-    sides = [reps.selectExpr(f"set_id as {x}", f"rep as rep_{x}") for x in "ab"]
-    pairs = stored(pairs.join(sides[0], "a").join(sides[1], "b"))
+    members = pairs.select("family", F.explode(F.array("a", "b")).alias("set_id")).distinct().join(reps, "set_id")
+    families = stored(members.groupBy("family").agg(F.sum("n_shingles").alias("size")))
+    cells = (families.agg(F.sum("size")).first()[0] or 0) // CELL + 1
+    large = families.filter(F.col("size") > CELL).selectExpr("family", f"cast(ceil(size / {CELL}) as int) as blocks")
+    sides = [F.expr(f"pmod(hash({x}), blocks)") for x in "ab"]
+    cell = F.when(F.col("blocks").isNull(), F.pmod(F.xxhash64("family"), F.lit(cells)))
+    cell = cell.otherwise(F.xxhash64("family", F.least(*sides), F.greatest(*sides)))
+    dealt = stored(pairs.join(broadcast_if_small(large), "family", "left").select("a", "b", cell.alias("cell")))
+    wanted = dealt.select("cell", F.explode(F.array("a", "b")).alias("set_id")).distinct().join(reps, "set_id").selectExpr("rep", "cell as place")
+    texts = docs.select(F.col(key).alias("rep"), F.col(text).alias("text")).join(broadcast_if_small(wanted, KEYS), "rep")
+
+    def probe(asked: pa.Table, held: pa.Table) -> pa.Table:
+        # Sets are told by their hash, as rows with equal keys may hold several texts.
+        sets = {}
+        for batch in held.to_batches():
+            for part in slices(batch, "text"):
+                sets.update((set_id(grams), grams) for grams in document_sets(part, "text", n))
+        linked = [link(sets.get(a), sets.get(b), percent) for a, b in zip(asked["a"].to_pylist(), asked["b"].to_pylist(), strict=True)]
+        return asked.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    together = dealt.groupBy("cell").cogroup(texts.select("place", "text").groupBy("place"))
+    result = stored(together.applyInArrow(probe, "a long, b long"))
+    discard(families, dealt)
+    return result
 
-    def texts(side: str) -> DataFrame:
-        wanted = broadcast_if_small(pairs.select(f"rep_{side}").distinct(), KEYS)
-        return docs.select(F.col(key).alias(f"rep_{side}"), F.col(text).alias(f"text_{side}")).join(wanted, f"rep_{side}", "left_semi")
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text_b"):
-                a, b = part["a"].to_numpy(), part["b"].to_numpy()
-                # Rows come sorted by the first text, whose set is made once.
-                new = np.concatenate([[True], a[1:] != a[:-1]]) if len(a) else np.zeros(0, dtype=bool)
-                firsts = slices(part.take(pa.array(np.flatnonzero(new))), "text_a")
-                sets = [grams for few in firsts for grams in document_sets(few, "text_a", n)]
-                linked = []
-                for i, (y, first) in enumerate(zip(document_sets(part, "text_b", n), np.cumsum(new) - 1, strict=True)):
-                    x = sets[first]
-                    # Rows with equal keys may hold other texts than those of the classes.
-                    if set_id(x) != a[i] or set_id(y) != b[i]:
-                        linked.append(False)
-                        continue
-                    few, many = sorted((x, y), key=len)
-                    both = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
-                    linked.append(100 * both >= percent * (len(x) + len(y) - both))
-                yield part.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    both = pairs.join(texts("b"), "rep_b").join(texts("a"), "rep_a")
-    result = stored(both.select("a", "b", "text_a", "text_b").mapInArrow(probe, "a long, b long"))
-    discard(pairs)
-    return result
+def link(x: np.ndarray | None, y: np.ndarray | None, percent: int) -> bool:
+    """Whether two ascending sets have ``percent`` of their union in common."""
+    if x is None or y is None:
+        return False
+    few, many = sorted((x, y), key=len)
+    both = int((many[np.minimum(np.searchsorted(many, few), len(many) - 1)] == few).sum())
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
 def near(pairs: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` that sizes and sketches allow to link."""
     sides = [unique.selectExpr(f"set_id as {x}", f"n_shingles as n_{x}", f"sketch as sketch_{x}") for x in "ab"]
-    apart = "aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
+    width = "least(size(sketch_a), size(sketch_b))"
+
+    def folded(x: str) -> str:
+        part = f"aggregate(sequence(i, size({x}) - 1, {width}), 0L, (bits, j) -> bits ^ {x}[j])"
+        return f"if(size({x}) = {width}, {x}, transform(sequence(0, {width} - 1), i -> {part}))"
+
+    apart = f"aggregate(zip_with({folded('sketch_a')}, {folded('sketch_b')}, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
     both = pairs.join(sides[0], "a").join(sides[1], "b")
     fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     return both.filter(fits).filter(f"{100 + percent} * {apart} <= {100 - percent} * (n_a + n_b)").select("a", "b")
@@ -174,19 +192,33 @@ def possible(group: pa.Table, percent: int) -> pa.Table:
     """Pairs of a list's members in different components that sizes and sketches allow to link."""
     group = group.sort_by("n_shingles").combine_chunks()
     size, root, ids, block = (group[c].to_numpy() for c in ("n_shingles", "root", "set_id", "block"))
-    bits = group["sketch"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(group), -1)
     across = group["low"][0] != group["high"][0]
     last = np.searchsorted(size, 100 * size // percent, side="right")
+    sketches = group["sketch"].combine_chunks()
+    widths = pc.list_value_length(sketches).to_numpy()
+    ends = np.cumsum(widths)
+    words = sketches.flatten().to_numpy().view(np.uint64)
+
+    def folded(first: int, stop: int, width: int) -> np.ndarray:
+        """The sketches of some members, the longer ones folded down to ``width``."""
+        cuts = np.flatnonzero(np.diff(widths[first:stop])) + first + 1
+        parts = zip([first, *cuts], [*cuts, stop], strict=True)
+        return np.concatenate([np.bitwise_xor.reduce(words[ends[i] - widths[i] : ends[j - 1]].reshape(j - i, -1, width), axis=1) for i, j in parts])
+
     found = [np.zeros((2, 0), np.int64)]
-    for i in np.flatnonzero(last > np.arange(len(group)) + 1):
-        others = slice(i + 1, last[i])
-        close = root[others] != root[i]
-        if across:
-            close &= block[others] != block[i]
-        if close.any():
-            apart = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1)
-            close &= (100 + percent) * apart <= (100 - percent) * (size[others] + size[i])
-            found.append(np.stack([np.full(int(close.sum()), ids[i]), ids[others][close]]))
+    # Sketches are as wide as sets are large, so members of one width follow each other.
+    for width in np.unique(widths):
+        low, high = np.searchsorted(widths, [width, width + 1])
+        bits = folded(low, last[high - 1], width)
+        for i in np.flatnonzero(last[low:high] > np.arange(low, high) + 1) + low:
+            others = slice(i + 1, last[i])
+            close = root[others] != root[i]
+            if across:
+                close &= block[others] != block[i]
+            if close.any():
+                apart = np.bitwise_count(bits[i + 1 - low : last[i] - low] ^ bits[i - low]).sum(axis=1)
+                close &= (100 + percent) * apart <= (100 - percent) * (size[others] + size[i])
+                found.append(np.stack([np.full(int(close.sum()), ids[i]), ids[others][close]]))
     a, b = np.concatenate(found, axis=1)
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
@@ -197,6 +229,8 @@ def across_groups(pairs: DataFrame, links: DataFrame, verify: Callable[[DataFram
     One pair is verified first for each two groups, then eight, and so on. Pairs whose
     groups have been joined meanwhile need no look, so few texts are compared.
     """
+    families = components(pairs).selectExpr("node as a", "root as family")
+    pairs = pairs.join(families, "a")
     most = 1
     while True:
         roots = components(links)
@@ -208,7 +242,7 @@ def across_groups(pairs: DataFrame, links: DataFrame, verify: Callable[[DataFram
         pairs = stored(pairs.filter("root_a <> root_b").withColumn("place", place))
         if pairs.isEmpty():
             return links
-        links = stored(links.unionByName(verify(pairs.filter(F.col("place") <= most).select("a", "b"))))
+        links = stored(links.unionByName(verify(pairs.filter(F.col("place") <= most))))
         pairs = pairs.filter(F.col("place") > most).drop("place")
         most *= 8
 
@@ -223,7 +257,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
     """
     docs = docs.select(key, text)
     rows = stored(classes(docs, text, n, percent))
-    reps = rows.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("rep"))
+    reps = stored(rows.filter("set_id is not null").groupBy("set_id").agg(F.min(key).alias("rep"), F.first("n_shingles").alias("n_shingles")))
     unique = rows.filter("set_id is not null").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "sketch", "short")
     unique = stored(unique)
     short = unique.select("set_id", F.explode("short").alias("gram"))
@@ -234,7 +268,7 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
     met = merged.filter("set_id <> hub").groupBy("set_id", "hub").agg(F.count("*").alias("count"), F.min("members").alias("members"))
     stars = met.groupBy("set_id").agg(F.expr("max_by(hub, struct(count, hub))").alias("hub")).selectExpr("hub as a", "set_id as b")
     stars = stars.unionByName(met.filter("members = 2").selectExpr("hub as a", "set_id as b")).distinct()
-    stars = near(stars, unique, percent)
+    stars = near(stars, unique, percent).withColumn("family", F.col("a"))
     links = verified(stars, docs, reps, key, text, n, percent)
 
     roots = components(links)
