@@ -35,6 +35,7 @@ from tripwise.plans import (
     report_text,
     retention,
     revenue,
+    segments,
     targets,
 )
 from tripwise.sources.scratch import shared_folder
@@ -189,6 +190,10 @@ def peak_revenue_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.peak_revenue_month(t.trips, t.city)
 
 
+def revenue_change_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_change_breakdown(_t(spark, tables_dir).trips)
+
+
 def monthly_revenue_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.monthly_revenue_growth(_t(spark, tables_dir).trips)
 
@@ -432,6 +437,10 @@ def heaviest_riders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passengers.heaviest_riders(_t(spark, tables_dir).trips)
 
 
+def passenger_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.passenger_segments(_t(spark, tables_dir).trips)
+
+
 def inactive_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passengers.inactive_passengers(_t(spark, tables_dir).trips)
 
@@ -636,6 +645,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "first_trip_value_by_city_month": first_trip_value_by_city_month,
     "peak_revenue_month": peak_revenue_month,
     "monthly_revenue_growth": monthly_revenue_growth,
+    "revenue_change_breakdown": revenue_change_breakdown,
     "daily_city_trips": daily_city_trips,
     "year_over_year_city_revenue": year_over_year_city_revenue,
     "top_bottom_cities_by_trips": top_bottom_cities_by_trips,
@@ -675,6 +685,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "passenger_cohort_retention": passenger_cohort_retention,
     "passenger_lifetime_stats": passenger_lifetime_stats,
     "heaviest_riders": heaviest_riders,
+    "passenger_segments": passenger_segments,
     "inactive_passengers": inactive_passengers,
     "trips_per_passenger_histogram": trips_per_passenger_histogram,
     "passenger_summary_reconciliation": passenger_summary_reconciliation,
