@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tripwise.functions.columns import month_key, pct_double, ratio_double, trip_type
 from tripwise.operators.joins import join_back
 from tripwise.operators.latest import latest_per_key
+from tripwise.operators.partitions import partitions_for
 from tripwise.operators.ranking import first_per_group
 from tripwise.plans import sqltext as q
 
@@ -25,6 +26,9 @@ MONEY_TOTAL = "decimal(22,2)"
 HISTORY_KEYS = ["city_id", "passenger_id"]
 TRIP_TYPES = ["new", "repeated"]
 
+# Parts in which the trips of one rider are counted.
+TRIP_PARTS = 64
+
 
 def _complete(*cols: str) -> F.Column:
     cond = F.lit(True)
@@ -105,23 +109,43 @@ def first_trip_value_by_city_month(trips: DataFrame) -> DataFrame:
     )
 
 
-def passenger_months(trips: DataFrame) -> DataFrame:
+def _trips_taken(trips: DataFrame, *more: str | F.Column) -> DataFrame:
+    """Distinct trip ids of each passenger and city, and of each of ``more`` columns.
+
+    They are counted in parts by trip id, so that one rider's trips don't all meet in one
+    task. Rows of a passenger and city are in one partition of the result.
+    """
+    tasks = partitions_for(trips)
+    part = F.pmod(F.xxhash64("trip_id"), F.lit(TRIP_PARTS)).alias("__part")
+    rows = trips.select(*HISTORY_KEYS, *more, "trip_id", part)
+    keys = [c for c in rows.columns if c not in ("trip_id", "__part")]
+    parts = rows.repartition(tasks, *keys, "__part").groupBy(*keys, "__part").agg(F.count_distinct("trip_id").alias("trips"))
+    return parts.repartition(tasks, *HISTORY_KEYS).groupBy(*keys).agg(F.sum("trips").alias("trips"))
+
+
+def passenger_months(trips: DataFrame, one_row_per_trip: bool = False) -> DataFrame:
     """One row per (city, passenger, month) with trips, its distinct trip ids and first month.
 
+    Rows of a table with ``one_row_per_trip`` are counted without shuffling the ids.
+
     The first month is a window over these passenger-month rows, at most one
     per calendar month for each passenger, never over the raw trips.
     """
-    pm = (
-        trips.filter(_complete("passenger_id", "city_id", "date"))
-        .groupBy(*HISTORY_KEYS, month_key().alias("month"))
-        .agg(F.count_distinct("trip_id").alias("trips"))
-    )
+    known, month = trips.filter(_complete("passenger_id", "city_id", "date")), month_key().alias("month")
+    if one_row_per_trip:
+        pm = known.groupBy(*HISTORY_KEYS, month).agg(F.count("trip_id").alias("trips"))
+    else:
+        pm = _trips_taken(known, month)
     return pm.withColumn("first_month", F.min("month").over(Window.partitionBy(*HISTORY_KEYS)))
 
 
 def passenger_summary(trips: DataFrame) -> DataFrame:
     """Distinct new, repeat and total passengers per city and month, derived from trips."""
-    pm = passenger_months(trips)
+    return summary_of_months(passenger_months(trips))
+
+
+def summary_of_months(pm: DataFrame) -> DataFrame:
+    """The passenger summary of the rows of :func:`passenger_months`."""
     return pm.groupBy("month", "city_id").agg(
         F.count_if(F.col("month") == F.col("first_month")).alias("new_passengers"),
         F.count_if(F.col("month") > F.col("first_month")).alias("repeat_passengers"),
@@ -161,7 +185,11 @@ def write_passenger_summary(
 
 def repeat_trip_distribution(trips: DataFrame) -> DataFrame:
     """Repeat passengers per city and month by their number of trips that month, 2 to 10."""
-    pm = passenger_months(trips)
+    return distribution_of_months(passenger_months(trips))
+
+
+def distribution_of_months(pm: DataFrame) -> DataFrame:
+    """The repeat-trip distribution of the rows of :func:`passenger_months`."""
     repeat = pm.filter(
         (F.col("month") > F.col("first_month")) & F.col("trips").between(2, 10)
     )
