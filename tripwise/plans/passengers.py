@@ -285,11 +285,7 @@ def inactive_passengers(trips: DataFrame, days: int = 90) -> DataFrame:
 
 def trips_per_passenger_histogram(trips: DataFrame) -> DataFrame:
     """Passengers per city by their number of distinct trips there over the whole period."""
-    per = (
-        trips.filter(_complete("passenger_id", "city_id", "trip_id"))
-        .groupBy(*HISTORY_KEYS)
-        .agg(F.count_distinct("trip_id").alias("trips"))
-    )
+    per = _trips_taken(trips.filter(_complete("passenger_id", "city_id", "trip_id")))
     return per.groupBy("city_id", "trips").agg(F.count(F.lit(1)).alias("passengers"))
 
 
