@@ -125,6 +125,15 @@ def test_refresh_resumes_after_a_stop(spark, scratch, deliveries, monkeypatch):
     assert refresh.quarantine(spark, f"{scratch}/stopped").count() == len({(r[9], r[10]) for r in lines if r[5] == "bad"})
 
 
+def test_labels_shuffle_whole_trips_once(spark, scratch, deliveries):
+    deliveries[0].write.parquet(f"{scratch}/t")
+    labelled = refresh.labelled_trips(spark.read.schema(FACT_TRIPS).parquet(f"{scratch}/t"))
+    types = {r["trip_id"]: r["passenger_type"] for r in labelled.collect()}
+    assert len(types) == 19 and set(types.values()) == {"new", "repeated", None}
+    final = labelled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 1
+
+
 def test_passenger_summary_continues_with_the_first_missing_month(spark, scratch, deliveries):
     summary = passengers.passenger_summary(deliveries[0])
     months = sorted({r["month"] for r in summary.collect()})

@@ -29,10 +29,17 @@ MONEY_TOTAL = "decimal(22,2)"
 
 
 def labelled_trips(trips: DataFrame) -> DataFrame:
-    """One current row for each trip id, typed new or repeated by the passenger's own history."""
+    """One current row for each trip id, typed new or repeated by the passenger's own history.
+
+    The first trip of a passenger in a city is new. Its id finds it among the current
+    trips, which Spark has already dealt out by trip id, so whole rows are shuffled once.
+    """
     current = latest_per_key(trips, "trip_id", CURRENT_ORDER)
-    derived = passengers.with_derived_type(current)
-    return derived.withColumn("passenger_type", F.col("derived_type")).select(*trips.columns)
+    known = F.col("passenger_id").isNotNull() & F.col("city_id").isNotNull() & F.col("date").isNotNull()
+    first = current.filter(known).groupBy(*passengers.HISTORY_KEYS).agg(F.min(F.struct("date", "trip_id")).alias("first"))
+    joined = current.join(first.select("first.trip_id", F.lit(True).alias("is_first")), "trip_id", "left")
+    label = F.when(known, F.when(F.col("is_first"), "new").otherwise("repeated"))
+    return joined.withColumn("passenger_type", label).select(*trips.columns)
 
 
 def city_months(trips: DataFrame, summary: DataFrame) -> DataFrame:
@@ -72,8 +79,9 @@ def refresh(loaded: DataFrame, lines: DataFrame, store_dir: str, run: int) -> No
     stored_trips.merge(f"{store_dir}/merged", loaded, landed_lines(check_landing(lines)), run)
     step("trips", lambda: labelled_trips(stored_trips.current(spark, f"{store_dir}/merged", loaded)))
     step("calendar", lambda: calendar(table("trips")))
-    step("passenger_summary", lambda: passengers.passenger_summary(table("trips")))
-    step("repeat_trip_distribution", lambda: passengers.repeat_trip_distribution(table("trips")))
+    step("passenger_months", lambda: passengers.passenger_months(table("trips"), one_row_per_trip=True))
+    step("passenger_summary", lambda: passengers.summary_of_months(table("passenger_months")))
+    step("repeat_trip_distribution", lambda: passengers.distribution_of_months(table("passenger_months")))
     step("city_months", lambda: city_months(table("trips"), table("passenger_summary")))
 
 
