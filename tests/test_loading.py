@@ -1,6 +1,8 @@
 """Reference CSV loading and the run of every report."""
 
 import os
+import threading
+import time
 
 import pytest
 from pyspark.sql.types import StructType
@@ -127,3 +129,23 @@ def test_snapshot_shares_table_reads(spark):
     with jobs.one_snapshot(spark, d) as tables:
         assert jobs._t(spark, d) is tables
     assert jobs._t(spark, d) is not tables
+
+
+def test_reports_run_at_once_over_one_snapshot(spark, scratch, monkeypatch):
+    both, read, tables = threading.Barrier(2, timeout=20), [], []
+
+    def slow_read(spark, tables_dir, name):
+        read.append(name)
+        time.sleep(0.2)
+        return spark.range(3)
+
+    def report(spark, tables_dir):
+        both.wait()
+        tables.append(jobs._t(spark, tables_dir).trips)
+        return tables[-1]
+
+    monkeypatch.setattr("tripwise.sources.tables.read_table", slow_read)
+    monkeypatch.setattr(jobs, "REPORTS", {"first": report, "second": report})
+    result = run_all_reports(spark, "any", scratch + "/out").collect()
+    assert {(r["report"], r["rows"]) for r in result} == {("first", 3), ("second", 3)}
+    assert read == ["fact_trips"] and tables[0] is tables[1]
