@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tripwise.llm import jaccard_join
 from tripwise.llm.components import components
 
@@ -71,6 +73,41 @@ def test_long_texts_of_different_widths(spark):
     assert sorted(map(tuple, jaccard_join.groups(df, 4, 85).collect())) == plain_groups(rows, 4, 85)
 
 
+def test_many_near_copies_name_few_pairs(spark, monkeypatch):
+    """Copies that each differ from one text, and more from each other, are not listed in pairs."""
+    monkeypatch.setattr(jaccard_join, "HELD_PAIRS", 500)
+    counts = []
+    across_lists = jaccard_join.across_lists
+
+    def counted(*args, **kwargs):
+        pairs = across_lists(*args, **kwargs)
+        counts.append(pairs.select("a", "b").distinct().count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "across_lists", counted)
+    rng = random.Random(4)
+    family = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+    rows = [(i, edited(rng, family, 0.01)) for i in range(200)] + [(200 + i, edited(rng, family, 0.025)) for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    assert sorted(map(tuple, jaccard_join.groups(df, 4, 85).collect())) == plain_groups(rows, 4, 85)
+    assert counts[0] < 3 * len(rows)
+
+
+def test_forest_joins_what_all_edges_join():
+    rng = np.random.default_rng(2)
+    for n, m in ((1, 0), (5, 3), (60, 50), (60, 400)):
+        x, y = rng.integers(0, n, (2, m))
+        taken = jaccard_join.forest(x, y)
+        # Kruskal's algorithm, edge by edge.
+        tree, expected = list(range(n)), []
+        for i in range(m):
+            a, b = tree[x[i]], tree[y[i]]
+            if a != b:
+                expected.append(i)
+                tree = [a if t == b else t for t in tree]
+        assert taken.tolist() == expected
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in components(links).collect()}

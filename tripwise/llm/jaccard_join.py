@@ -10,6 +10,8 @@ Documents with equal sets are one class. The short lists first link each class w
 member of its nearest list and of each list of two; what remains is compared across the groups found so far, behind a
 bound on the difference of two sets that sketches of their parities give. Both bounds
 are exact, so no link between groups is lost, and pairs within a group are not listed.
+Of many near copies, each list first names a spanning forest of the closest pairs, one
+fewer than groups. Only a list whose forest does not link as a whole names all its pairs.
 """
 
 from __future__ import annotations
@@ -46,6 +48,9 @@ CELL = 1_000_000
 # Members of a list compared in one task; longer lists are cut into pairs of blocks.
 BLOCK = 1000
 
+# Pairs of a list that a task holds before it thins them out to their spanning forest.
+HELD_PAIRS = 200_000
+
 
 def document_sets(batch: pa.RecordBatch, text: str, n: int) -> Iterator[np.ndarray]:
     texts = texts_of(batch, text)
@@ -188,8 +193,37 @@ def near(pairs: DataFrame, unique: DataFrame, percent: int) -> DataFrame:
     return both.filter(fits).filter(f"{100 + percent} * {apart} <= {100 - percent} * (n_a + n_b)").select("a", "b")
 
 
-def possible(group: pa.Table, percent: int) -> pa.Table:
-    """Pairs of a list's members in different components that sizes and sketches allow to link."""
+def forest(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Positions of the edges ``x``-``y`` in the spanning forest that prefers earlier ones.
+
+    In each round every tree takes its first edge to another tree.
+    """
+    names, ends = np.unique(np.concatenate([x, y]), return_inverse=True)
+    x, y = ends.reshape(2, -1)
+    tree = np.arange(len(names))
+    edges, taken = np.arange(len(x)), [np.zeros(0, np.int64)]
+    while len(edges := edges[tree[x[edges]] != tree[y[edges]]]):
+        first = np.full(len(names), len(x))
+        for side in (x, y):
+            np.minimum.at(first, tree[side[edges]], edges)
+        own = np.flatnonzero(first < len(x))
+        taken.append(first[own])
+        onto = np.arange(len(names))
+        onto[own] = tree[x[first[own]]] + tree[y[first[own]]] - own
+        # Two trees that took the same edge point at each other; the smaller one stays.
+        onto = np.where((onto[onto] == np.arange(len(names))) & (onto > np.arange(len(names))), np.arange(len(names)), onto)
+        while (onto[onto] != onto).any():
+            onto = onto[onto]
+        tree = onto[tree]
+    return np.unique(np.concatenate(taken))
+
+
+def possible(group: pa.Table, percent: int, every: bool) -> pa.Table:
+    """Pairs of a list's members in different components that sizes and sketches allow to link.
+
+    Unless ``every`` one is asked for, these are the closest pairs that lead from each
+    component to all others that any pairs lead to.
+    """
     group = group.sort_by("n_shingles").combine_chunks()
     size, root, ids, block = (group[c].to_numpy() for c in ("n_shingles", "root", "set_id", "block"))
     across = group["low"][0] != group["high"][0]
@@ -205,7 +239,15 @@ def possible(group: pa.Table, percent: int) -> pa.Table:
         parts = zip([first, *cuts], [*cuts, stop], strict=True)
         return np.concatenate([np.bitwise_xor.reduce(words[ends[i] - widths[i] : ends[j - 1]].reshape(j - i, -1, width), axis=1) for i, j in parts])
 
-    found = [np.zeros((2, 0), np.int64)]
+    def thinned(found: list[np.ndarray]) -> np.ndarray:
+        i, j, apart = pairs = np.concatenate(found, axis=1)
+        if every:
+            return pairs
+        low, high = np.minimum(ids[i], ids[j]), np.maximum(ids[i], ids[j])
+        pairs = pairs[:, np.lexsort((high, low, apart / (size[i] + size[j])))]
+        return pairs[:, forest(root[pairs[0]], root[pairs[1]])]
+
+    found, held = [np.zeros((3, 0), np.int64)], 0
     # Sketches are as wide as sets are large, so members of one width follow each other.
     for width in np.unique(widths):
         low, high = np.searchsorted(widths, [width, width + 1])
@@ -216,15 +258,49 @@ def possible(group: pa.Table, percent: int) -> pa.Table:
             if across:
                 close &= block[others] != block[i]
             if close.any():
-                apart = np.bitwise_count(bits[i + 1 - low : last[i] - low] ^ bits[i - low]).sum(axis=1)
+                apart = np.bitwise_count(bits[i + 1 - low : last[i] - low] ^ bits[i - low]).sum(axis=1, dtype=np.int64)
                 close &= (100 + percent) * apart <= (100 - percent) * (size[others] + size[i])
-                found.append(np.stack([np.full(int(close.sum()), ids[i]), ids[others][close]]))
-    a, b = np.concatenate(found, axis=1)
-    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                found.append(np.stack([np.full(int(close.sum()), i), np.flatnonzero(close) + i + 1, apart[close]]))
+                held += found[-1].shape[1]
+                if held > HELD_PAIRS and not every:
+                    found, held = [thinned(found)], 0
+    i, j, _ = thinned(found)
+    gram = np.full(len(i), group["gram"][0].as_py())
+    return pa.table({"gram": gram, "a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
+
+
+def across_lists(rest: DataFrame, unique: DataFrame, percent: int, every: bool) -> DataFrame:
+    """The ``possible`` pairs of all lists whose members have several roots, each with the gram of its list."""
+    # Lists of the same members, told by their number and a hash, are compared once.
+    mixed = (
+        rest.groupBy("gram")
+        .agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("weight"), F.expr("bit_xor(xxhash64(set_id))").alias("same"))
+        .filter("x < y")
+        .groupBy("same", "weight")
+        .agg(F.min("gram").alias("gram"))
+        .select("gram", "weight")
+    )
+    blocks = F.expr(f"cast(ceil(members / {BLOCK}) as int)")
+    dealt = (
+        join_back(rest, mixed, ["gram"], "weight")
+        .join(unique.select("set_id", "n_shingles", "sketch"), "set_id")
+        .withColumn("block", F.pmod(F.hash("set_id"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select("gram", "set_id", "root", "n_shingles", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
+    return stored(dealt.groupBy("gram", "low", "high").applyInArrow(lambda g: possible(g, percent, every), "gram long, a long, b long"))
+
+
+def with_roots(rows: DataFrame, roots: DataFrame, *nodes: str) -> DataFrame:
+    """Add ``root_<node>`` for each of the columns ``nodes``; a node without links is its own root."""
+    for node in nodes:
+        named = roots.selectExpr(f"node as {node}", f"root as root_{node}")
+        rows = rows.drop(f"root_{node}").join(named, node, "left").withColumn(f"root_{node}", F.coalesce(f"root_{node}", node))
+    return rows
 
 
-def across_groups(pairs: DataFrame, links: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``links`` and those among ``pairs`` that join further groups.
+def across_groups(pairs: DataFrame, links: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """``links`` and those among ``pairs`` that join further groups, and the ``components`` of all these.
 
     One pair is verified first for each two groups, then eight, and so on. Pairs whose
     groups have been joined meanwhile need no look, so few texts are compared.
@@ -234,14 +310,12 @@ def across_groups(pairs: DataFrame, links: DataFrame, verify: Callable[[DataFram
     most = 1
     while True:
         roots = components(links)
-        for side in "ab":
-            named = roots.selectExpr(f"node as {side}", f"root as root_{side}")
-            pairs = pairs.drop(f"root_{side}").join(named, side, "left").withColumn(f"root_{side}", F.coalesce(f"root_{side}", side))
+        pairs = with_roots(pairs, roots, "a", "b")
         groups = [F.least("root_a", "root_b"), F.greatest("root_a", "root_b")]
         place = F.row_number().over(Window.partitionBy(*groups).orderBy("a", "b"))
         pairs = stored(pairs.filter("root_a <> root_b").withColumn("place", place))
         if pairs.isEmpty():
-            return links
+            return links, roots
         links = stored(links.unionByName(verify(pairs.filter(F.col("place") <= most))))
         pairs = pairs.filter(F.col("place") > most).drop("place")
         most *= 8
@@ -271,33 +345,25 @@ def groups(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id",
     stars = near(stars, unique, percent).withColumn("family", F.col("a"))
     links = verified(stars, docs, reps, key, text, n, percent)
 
-    roots = components(links)
-    rest = merged.filter("members > 2").drop("hub").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rest = stored(rest.withColumn("root", F.coalesce("root", "set_id")))
+    def verify(some: DataFrame) -> DataFrame:
+        return verified(some, docs, reps, key, text, n, percent)
+
+    rest = merged.filter("members > 2").drop("hub")
+    rest = stored(with_roots(rest, components(links), "set_id").withColumnRenamed("root_set_id", "root"))
     discard(merged)
-    # Lists of the same members, told by their number and a hash, are compared once.
-    mixed = (
-        rest.groupBy("gram")
-        .agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("weight"), F.expr("bit_xor(xxhash64(set_id))").alias("same"))
-        .filter("x < y")
-        .groupBy("same", "weight")
-        .agg(F.min("gram").alias("gram"))
-        .select("gram", "weight")
-    )
-    blocks = F.expr(f"cast(ceil(members / {BLOCK}) as int)")
-    dealt = (
-        join_back(rest, mixed, ["gram"], "weight")
-        .join(unique.select("set_id", "n_shingles", "sketch"), "set_id")
-        .withColumn("block", F.pmod(F.hash("set_id"), blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select("gram", "set_id", "root", "n_shingles", "sketch", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    )
-    pairs = dealt.groupBy("gram", "low", "high").applyInArrow(lambda g: possible(g, percent), "a long, b long").distinct()
-    pairs = stored(pairs)
+    pairs = across_lists(rest, unique, percent, every=False)
+    links = stored(links.unionByName(verify(pairs.select("a", "b").distinct().withColumn("family", F.col("a")))))
+    roots = components(links)
+    # A list is done with once each pair of its forest is in one group.
+    left = stored(with_roots(pairs, roots, "a", "b").filter("root_a <> root_b").select("gram").distinct())
+    if not left.isEmpty():
+        again = stored(with_roots(rest.drop("root").join(left, "gram"), roots, "set_id").withColumnRenamed("root_set_id", "root"))
+        pairs = across_lists(again, unique, percent, every=True)
+        links, roots = across_groups(pairs.select("a", "b").distinct(), links, verify)
+        discard(again)
     discard(rest, unique)
-    links = across_groups(pairs, links, lambda some: verified(some, docs, reps, key, text, n, percent))
 
-    roots = components(links).withColumnRenamed("node", "set_id")
+    roots = roots.withColumnRenamed("node", "set_id")
     named = reps.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     least = named.groupBy("root").agg(F.min("rep").alias("component_id"))
     named = named.join(least, "root").select("set_id", "component_id")
