@@ -1,6 +1,7 @@
 """Ids and decoded texts equal those of the tokenizer library itself."""
 
 import os
+import shutil
 
 import pytest
 from tokenizers import Tokenizer
@@ -50,6 +51,13 @@ def test_unknown_ids_and_null_arrays(spark, path):
     assert got == {1: "a</w>", 2: None, 3: ""}
 
 
+def test_decoding_tasks_load_no_tokenizer(spark, path, scratch):
+    copy = shutil.copy(path, f"{scratch}/vocabulary.json")
+    decoded = bpe.decode(spark.createDataFrame([(1, [320])], "doc_id long, token_ids array<int>"), copy)
+    os.remove(copy)
+    assert decoded.first().decoded == "a</w>"
+
+
 def test_no_rows(spark, path):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert bpe.decode(bpe.encode(df, path), path).count() == 0

@@ -25,9 +25,10 @@ from tokenizers import Tokenizer
 from tripwise.llm.tables import stored
 from tripwise.llm.words import list_column, slices, texts_of, with_columns
 
-# Words in the shared table at most (about 20 bytes each); those of most partitions come
-# first. Any other word is encoded by the tasks that meet it, so results don't depend on it.
-SHARED_WORDS = 4_000_000
+# Words in the shared table at most (about 40 bytes each, in every Python worker); those of
+# most partitions come first. Any other word is encoded by the tasks that meet it, so results
+# don't depend on it.
+SHARED_WORDS = 1_000_000
 
 # A task forgets its own words when it holds this many.
 TASK_WORDS = 2_000_000
@@ -182,6 +183,15 @@ def load(path: str) -> Tokenizer:
     return tokenizer
 
 
+def pieces(tokenizer_path: str) -> pa.Array:
+    """The piece of every id from 0 on; null where an id has none."""
+    tokenizer = load(tokenizer_path)
+    if tokenizer.decoder is not None:
+        raise ValueError("decode needs a vocabulary whose pieces are joined by blanks")
+    by_id = {i: piece for piece, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_string())
+
+
 def id_type(tokenizer_path: str) -> np.dtype:
     """The smallest little-endian type that holds every id: two bytes up to 65,536 ids."""
     return np.dtype("<u2" if max(load(tokenizer_path).get_vocab(with_added_tokens=True).values()) < 1 << 16 else "<u4")
@@ -218,13 +228,12 @@ def decode(df: DataFrame, tokenizer_path: str, ids: str = "token_ids", text: str
     """
     kept = [f for f in df.schema.fields if f.name.lower() != text.lower()]
     names = [f.name for f in kept]
+    # Tasks need the pieces alone, which are far smaller than a tokenizer.
+    shared = df.sparkSession.sparkContext.broadcast(pieces(tokenizer_path))
 
     def run(batches):
-        tokenizer = load(tokenizer_path)
-        if tokenizer.decoder is not None:
-            raise ValueError("decode needs a vocabulary whose pieces are joined by blanks")
-        size = max(tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-        pieces = pa.array([tokenizer.id_to_token(i) for i in range(size)], pa.large_string())
+        known = shared.value
+        size = len(known)
         for batch in batches:
             # Short runs of rows keep the joined pieces of a batch small.
             for at in range(0, batch.num_rows, 500):
@@ -232,7 +241,7 @@ def decode(df: DataFrame, tokenizer_path: str, ids: str = "token_ids", text: str
                 column = part.column(ids)
                 flat = column.flatten().cast(pa.int64())
                 inside = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, size))
-                found = pieces.take(pc.if_else(inside, flat, None))
+                found = known.take(pc.if_else(inside, flat, None))
                 sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False)
                 bounds = np.concatenate([[0], np.cumsum(sizes)])
                 if found.null_count:
