@@ -30,6 +30,20 @@ def test_files_read_back(spark, scratch):
     assert all(group.column(i).has_column_index for i in range(3))
 
 
+def test_reading_shuffles_no_ids(spark, scratch, capsys):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_files.write(spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string"), path, f"{scratch}/ids", end_id=1)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        token_files.read(spark, f"{scratch}/ids").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
+
+
 def test_no_rows(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write(spark.createDataFrame([], "doc_id long, text string"), path, f"{scratch}/ids", end_id=1)

@@ -83,7 +83,8 @@ def read(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     files = rows.groupBy("file").agg(F.min(key).alias("first"), F.sum("n_tokens").alias("total"))
     earlier = Window.orderBy(F.col("first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("file_start"))
-    return rows.join(files, "file").withColumn("start", F.col("file_start") + F.col("offset")).drop("file", "file_start", "offset")
+    # Sent to all tasks, so that the ids themselves are not shuffled.
+    return rows.join(F.broadcast(files), "file").withColumn("start", F.col("file_start") + F.col("offset")).drop("file", "file_start", "offset")
 
 
 def with_checksum(df: DataFrame, name: str = "ids_crc32") -> DataFrame:
@@ -91,6 +92,8 @@ def with_checksum(df: DataFrame, name: str = "ids_crc32") -> DataFrame:
     return df.withColumn(name, _crc32("token_ids"))
 
 
-@F.pandas_udf(LongType())
-def _crc32(ids):
-    return ids.map(lambda x: zlib.crc32(np.asarray(x, dtype="<u4").tobytes()))
+@F.arrow_udf(LongType())
+def _crc32(ids: pa.Array) -> pa.Array:
+    values = ids.flatten().to_numpy(zero_copy_only=False)
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False))
+    return pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in np.split(values, ends)[:-1]], pa.int64())
